@@ -144,18 +144,27 @@ def resolve_place(col: Column, codes=TRIP_PLACE_CODES, gazetteer=GAZETTEER) -> C
     for code in reversed(codes):
         hit = F.when(_code_in_text(t, code), F.struct(head.alias("city"), F.lit(code).alias("province")))
         by_code = hit if by_code is None else F.coalesce(hit, by_code)
-    lowered = F.lower(t)
-    by_city = None
-    for city, province in reversed(gazetteer):
-        hit = F.when(lowered.contains(city.lower()),
-                     F.struct(F.lit(city).alias("city"), F.lit(province).alias("province")))
-        by_city = hit if by_city is None else F.coalesce(hit, by_city)
+    by_city = gazetteer_match(t, gazetteer)
     fallback = F.struct(t.alias("city"), F.lit("Unknown").alias("province"))
     unknown = F.struct(F.lit("Unknown").alias("city"), F.lit("Unknown").alias("province"))
     return (F.when(col.isNull() | (col == ""), unknown)
              .otherwise(F.coalesce(by_code, by_city, fallback)))
 
 
+def gazetteer_match(text: Column, gazetteer=GAZETTEER) -> Column:
+    """struct<city, province> of the first gazetteer city, in list order,
+    whose name ``text`` contains (case-insensitive); null when none does.
+
+    One array lookup keeps the generated code small however long the list.
+    """
+    names = F.array(*[F.lit(city.lower()) for city, _ in gazetteer])
+    entries = F.array(*[F.struct(F.lit(city).alias("city"), F.lit(province).alias("province"))
+                        for city, province in gazetteer])
+    lowered = F.lower(text)
+    pos = F.array_position(F.transform(names, lambda name: lowered.contains(name)), True)
+    return F.when(pos > 0, F.try_element_at(entries, pos.cast("int")))
+
+
 def place_key(col: Column) -> Column:
     """A place text normalised for counting: trimmed, lower case, single spaces."""
     return F.coalesce(F.regexp_replace(F.lower(strip(col)), r"(?U)\s+", " "), F.lit(""))

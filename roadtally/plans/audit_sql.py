@@ -176,3 +176,17 @@ SELECT n.flag, CAST(count(l.vehicle_id) AS BIGINT) AS audit_rows,
        CAST(count(DISTINCT l.vehicle_id) AS BIGINT) AS vehicles
 FROM names n LEFT JOIN long_flags l ON l.flag = n.flag AND l.v
 GROUP BY n.flag""")
+
+# The audit over the first quarter of 2024: only trips with an ISO date in the
+# quarter and purchases dated in it take part.
+QUARTERLY_AUDIT_SQL = ("""WITH
+quarter_trips AS (
+  SELECT * FROM trips
+  WHERE regexp_full_match(raw_Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND raw_Date BETWEEN '2024-01-01' AND '2024-03-31'
+),
+quarter_purchases AS (
+  SELECT * FROM purchases WHERE PurchaseDate BETWEEN '2024-01-01' AND '2024-03-31'
+),""" + _AUDIT_WITH[len("WITH"):].replace("FROM trips t,", "FROM quarter_trips t,")
+                       .replace("FROM purchases\n", "FROM quarter_purchases\n")
+    + "\nSELECT * FROM audit")
