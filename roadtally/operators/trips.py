@@ -42,6 +42,19 @@ def latest_uploads(rows: DataFrame, key: str = "source_key", stamp: str = "arriv
     return distinct_rows(kept)
 
 
+def one_row_per_key(rows: DataFrame, keys=("source_key", "row_index")) -> DataFrame:
+    """One row per key: where an upload holds different rows for the same
+    sheet row, the most complete one (most filled cells) is kept, ties going
+    to the greatest values, so the choice never depends on row order."""
+    keys = list(keys)
+    others = [c for c in rows.columns if c not in keys]
+    filled = sum((F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in others), F.lit(0))
+    row = F.struct(*[F.col(c) for c in others])
+    best = F.max_by(row, F.struct(filled.alias("filled"), row.alias("row")))
+    return rows.groupBy(*keys).agg(best.alias("_best")).select(
+        *keys, *[F.col("_best").getField(c).alias(c) for c in others])
+
+
 def prefix_raw_columns(df: DataFrame, keep=("source_key", "row_index", "arrived_at"),
                        prefix: str = "raw_") -> DataFrame:
     """Prefix every sheet column, leaving the row's identity columns alone."""
@@ -164,13 +177,14 @@ def build_trips(log_rows: DataFrame, route_model=None, as_of: str | Column | Non
                 latest_only: bool = True) -> DataFrame:
     """Audit-ready trips from pending driver-log rows.
 
-    Keeps each workbook's latest upload, replaces readable dates with ISO
+    Keeps each workbook's latest upload (one row per sheet row, see
+    ``one_row_per_key``), replaces readable dates with ISO
     dates, resolves both places, reads distance and odometers, takes the
     vehicle from the folder name, splits the route (same-province shortcut,
     model, half-and-half fallback) and stamps the run date. Every row is kept;
     unreadable cells are named in ``ingest_error``.
     """
-    rows = latest_uploads(log_rows) if latest_only else log_rows
+    rows = one_row_per_key(latest_uploads(log_rows)) if latest_only else log_rows
     for c in RAW_LOG_COLUMNS:
         if c not in rows.columns:
             rows = rows.withColumn(c, F.lit(None).cast("string"))
