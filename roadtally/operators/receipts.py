@@ -85,10 +85,12 @@ def receipt_fields(images: DataFrame) -> DataFrame:
     answers (date, fuel type, volume, price, location); images without
     answers keep their row with nulls."""
     numbered = number_receipts(images)
-    answers = answers_by_alias(F.col("blocks"))
-    return numbered.select(
+    # Resolved once into a column; Spark keeps this projection separate
+    # because the five fields below all read it.
+    resolved = numbered.withColumn("_answers", answers_by_alias(F.col("blocks")))
+    return resolved.select(
         "source_key", "member", "receipt_index",
-        *[_answer_for(answers, alias).alias(column) for alias, column in RECEIPT_FIELDS],
+        *[_answer_for(F.col("_answers"), alias).alias(column) for alias, column in RECEIPT_FIELDS],
         "blocks")
 
 
@@ -120,7 +122,8 @@ def build_fuel(responses: DataFrame) -> DataFrame:
 def extraction_coverage(images: DataFrame, aliases=FIELD_ALIASES) -> DataFrame:
     """Per question alias: images, and how many got a non-blank answer, a
     null or blank answer, or no answer block at all."""
-    answers = answers_by_alias(F.col("blocks"))
+    images = images.withColumn("_answers", answers_by_alias(F.col("blocks")))
+    answers = F.col("_answers")
     aggs = [F.count(F.lit(1)).alias("images")]
     for i, alias in enumerate(aliases):
         entry = F.try_element_at(F.filter(answers, lambda x: x["alias"] == F.lit(alias)), F.lit(1))
