@@ -89,3 +89,18 @@ AUDIT_COLUMNS = (
     "anomaly_unreasonable_mpg", "anomaly_missing_fuel", "anomaly_logical_mismatch",
     "anomaly_unknown_jurisdiction", "anomaly_gap_miles", "vehicle_has_any_anomaly",
 )
+
+# Trips written by the workbook ingest: sheet cells stay text.
+INGESTED_TRIPS = T.StructType(
+    [T.StructField("source_key", S), T.StructField("row_index", L)]
+    + [T.StructField(c, S) for c in (
+        "raw_Date", "raw_Origin", "raw_Destination", "raw_Distance_km", "raw_Odometer_Start",
+        "raw_Odometer_End", "raw_Driver", "raw_Trailer", "raw_Notes")]
+    + [f for f in TRIPS.fields if f.name in (
+        "vehicle_id", "origin_city", "origin_jurisdiction", "destination_city",
+        "destination_jurisdiction", "Distance_km", "start_odometer", "end_odometer",
+        "jurisdiction_breakdown", "processed_at")]
+    + [T.StructField("ingest_error", S)])
+
+# Purchases written by the receipt ingest.
+INGESTED_PURCHASES = T.StructType(PURCHASES.fields + [T.StructField("ingest_error", S)])

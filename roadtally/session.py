@@ -65,3 +65,31 @@ def run_folder(spark: SparkSession, name: str) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable on executors, whatever their working
+    directory: zip it once per session and add it with ``addPyFile``.
+
+    Jobs with Python steps (file readers, model calls) call this before
+    building their plans; it does nothing the second time.
+    """
+    import zipfile
+
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    key = (spark.sparkContext.applicationId, package_dir)
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(package_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix=f"{name}-py-"), f"{name}.zip")
+    with zipfile.ZipFile(target, "w") as z:
+        for folder, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)

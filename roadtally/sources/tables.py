@@ -19,19 +19,56 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
 
 
+def _as_trips(raw: DataFrame) -> DataFrame:
+    out = raw.withColumn("jurisdiction_breakdown", breakdown_to_map(raw, "jurisdiction_breakdown"))
+    return out.select(*[F.col(f.name).cast(f.dataType) if f.name != "jurisdiction_breakdown"
+                        else F.col(f.name) for f in schemas.TRIPS.fields])
+
+
+def _split_kinds(batches):
+    import pandas as pd
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+
+    for pdf in batches:
+        kinds = []
+        for uri in pdf["file"]:
+            fs, path = pafs.FileSystem.from_uri(uri if "://" in uri else uri.replace("file:", "file://", 1))
+            field = pq.read_schema(path, filesystem=fs).field("jurisdiction_breakdown")
+            kinds.append("struct" if str(field.type).startswith("struct") else "other")
+        yield pd.DataFrame({"file": pdf["file"], "kind": kinds})
+
+
 def scan_trips(spark: SparkSession, path: str) -> DataFrame:
     """Read trips written by any ingest run, whatever form their split has.
 
     Trip files written by older ingests store ``jurisdiction_breakdown`` as a
-    struct holding only that file's provinces; newer ones store a map. Files
-    are read with schema merging so no file's provinces vanish, and the split
-    always comes back as ``map<string,double>`` of the non-null fields.
+    struct holding only that file's provinces; newer ones store a map. The
+    two forms cannot be merged into one schema, so the files' footers are
+    read first (in parallel, one small row per file), struct files are read
+    together with schema merging so no file's provinces vanish, and the
+    split always comes back as ``map<string,double>`` of non-null fields.
     """
-    raw = spark.read.option("mergeSchema", "true").parquet(path)
-    return raw.withColumn("jurisdiction_breakdown",
-                          breakdown_to_map(raw, "jurisdiction_breakdown")).select(
-        *[F.col(f.name).cast(f.dataType) if f.name != "jurisdiction_breakdown"
-          else F.col(f.name) for f in schemas.TRIPS.fields])
+    from roadtally.session import ship_package
+
+    files = spark.read.parquet(path).inputFiles()
+    if not files:
+        return spark.createDataFrame([], schemas.TRIPS)
+    ship_package(spark)
+    listing = spark.createDataFrame([(f,) for f in files], "file string")
+    kinds = listing.repartition(max(1, min(len(files) // 64, 256))).mapInPandas(
+        _split_kinds, "file string, kind string").collect()
+    structs = [r.file for r in kinds if r.kind == "struct"]
+    others = [r.file for r in kinds if r.kind != "struct"]
+    parts = []
+    if structs:
+        parts.append(_as_trips(spark.read.option("mergeSchema", "true").parquet(*structs)))
+    if others:
+        parts.append(_as_trips(spark.read.parquet(*others)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def breakdown_to_map(df: DataFrame, name: str):
