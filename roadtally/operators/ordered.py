@@ -16,7 +16,8 @@ instead:
 
 Values that are carried to another row are added to the sort key as final
 tie-breakers, so rows that tie on the whole key are identical in everything
-that is carried, and any order among them gives the same result.
+that is carried, and any order among them gives the same result. The sorted
+rows are checkpointed once, so every later step reads the same positions.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtally.session import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -34,10 +37,18 @@ def _sort_keys(names: Sequence[str]) -> list[Column]:
 
 
 def _positioned(df: DataFrame, key_names: Sequence[str]) -> DataFrame:
-    """Globally sorted rows with their position and task number."""
-    return (df.orderBy(*_sort_keys(key_names))
-              .withColumn("_pos", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright(F.col("_pos"), 33)))
+    """Globally sorted rows with their position and task number.
+
+    The result is checkpointed (reliably, in the session's checkpoint
+    folder): the local scan and the per-task summary must see the very same
+    rows in the very same tasks, and a recomputed sort could place ties or
+    range bounds differently. The checkpoint also survives a lost executor.
+    """
+    checkpoint_root(df.sparkSession)
+    positioned = (df.orderBy(*_sort_keys(key_names))
+                    .withColumn("_pos", F.monotonically_increasing_id())
+                    .withColumn("_part", F.shiftright(F.col("_pos"), 33)))
+    return positioned.checkpoint(eager=True)
 
 
 def _same(names: Sequence[str], other: str) -> Column:
@@ -75,10 +86,7 @@ def previous_row(df: DataFrame, group: Sequence[str], order: Sequence[str],
     local = pos.withColumn("_lag", F.lag(carried).over(task))
 
     # Last row of every non-empty task, then the previous task's last row.
-    # The aggregate names every column so both branches read the same sort.
-    tails = (pos.groupBy("_part")
-                .agg(F.max_by(F.struct(carried.alias("c"), *[F.col(c) for c in cols]), "_pos")
-                     .getField("c").alias("_tail")))
+    tails = pos.groupBy("_part").agg(F.max_by(carried, "_pos").alias("_tail"))
     tails = tails.select("_part", F.lag("_tail").over(Window.orderBy("_part")).alias("_before"))
 
     first_in_task = (F.col("_pos").bitwiseAND(F.lit(_LOW_BITS)) == 0)
@@ -114,8 +122,7 @@ def running_sum(df: DataFrame, group: Sequence[str], order: Sequence[str],
     # Per task and group: the group's total in that task and where it starts.
     gstruct = F.struct(*[F.col(g).alias(f"g{i}") for i, g in enumerate(group)])
     per_task = (pos.groupBy("_part", gstruct.alias("_g"))
-                   .agg(F.sum(value).alias("_s"), F.min("_pos").alias("_first"),
-                        F.count(F.struct(*[F.col(c) for c in cols])).alias("_n")))
+                   .agg(F.sum(value).alias("_s"), F.min("_pos").alias("_first")))
     # Sum of the group's values in earlier tasks: a group has at most one row
     # per task here, so this window is bounded by the task count.
     before_w = (Window.partitionBy("_g").orderBy("_part")

@@ -29,9 +29,10 @@ TRIP_COLUMNS = ("source_key", "row_index", *RAW_LOG_COLUMNS, "vehicle_id", "orig
                 "processed_at", "ingest_error")
 
 
-def latest_uploads(rows: DataFrame, key: str = "source_key", stamp: str = "arrived_at") -> DataFrame:
+def latest_uploads(rows: DataFrame, key: str = "source_key", stamp: str = "arrived_at",
+                   distinct: bool = True) -> DataFrame:
     """Rows of each file's latest upload (a re-upload replaces the whole
-    file), exact duplicates once.
+    file), exact duplicates once unless ``distinct`` is off.
 
     The latest stamp per file is an aggregate joined back with a semi join,
     which adaptive execution splits when one file is very large.
@@ -39,7 +40,7 @@ def latest_uploads(rows: DataFrame, key: str = "source_key", stamp: str = "arriv
     latest = rows.groupBy(F.col(key).alias("_k")).agg(F.max(stamp).alias("_latest"))
     kept = rows.join(latest, F.col(key).eqNullSafe(F.col("_k"))
                      & (F.col(stamp) == F.col("_latest")), "left_semi")
-    return distinct_rows(kept)
+    return distinct_rows(kept) if distinct else kept
 
 
 def one_row_per_key(rows: DataFrame, keys=("source_key", "row_index")) -> DataFrame:
@@ -184,7 +185,8 @@ def build_trips(log_rows: DataFrame, route_model=None, as_of: str | Column | Non
     model, half-and-half fallback) and stamps the run date. Every row is kept;
     unreadable cells are named in ``ingest_error``.
     """
-    rows = one_row_per_key(latest_uploads(log_rows)) if latest_only else log_rows
+    # One row per sheet row also removes exact repeats, so no separate distinct.
+    rows = one_row_per_key(latest_uploads(log_rows, distinct=False)) if latest_only else log_rows
     for c in RAW_LOG_COLUMNS:
         if c not in rows.columns:
             rows = rows.withColumn(c, F.lit(None).cast("string"))

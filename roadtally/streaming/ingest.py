@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadtally import schemas
-from roadtally.operators import audit as A
 from roadtally.operators import receipts as R
 from roadtally.operators.notifications import current_files, notification_records
 from roadtally.operators.trips import build_trips
@@ -55,18 +54,24 @@ def ingest_trips_stream(log_rows: DataFrame, dest: str, checkpoint: str, route_m
     return _start(log_rows, handle, checkpoint, available_now, interval)
 
 
-def _merge_images(batch: DataFrame, state: str) -> DataFrame:
-    """Each image of the documents in ``batch`` at its newest arrival, over
-    the stored images of those documents and the batch."""
+def _stored_images(batch: DataFrame, state: str) -> DataFrame | None:
+    """The stored images of the documents that ``batch`` holds, materialised
+    (the state folder is rewritten later in the batch), or None before the
+    first batch."""
     spark = batch.sparkSession
+    if not path_exists(spark, state):
+        return None
+    stored = sinks.read_by_source(spark, state, schemas.RECEIPT_BLOCKS)
+    touched = batch.select("source_key").distinct()
+    return stored.join(touched, "source_key", "left_semi").checkpoint(eager=True)
+
+
+def _merge_images(batch: DataFrame, old: DataFrame | None) -> DataFrame:
+    """Each image of the documents in ``batch`` at its newest arrival, over
+    their stored images and the batch, materialised before any rewrite."""
     new = R.latest_images(batch)
-    if path_exists(spark, state):
-        stored = sinks.read_by_source(spark, state, schemas.RECEIPT_BLOCKS)
-        touched = new.select("source_key").distinct()
-        old = stored.join(touched, "source_key", "left_semi")
+    if old is not None:
         new = R.latest_images(old.unionByName(new))
-    # The state folder is rewritten from what was just read from it, so the
-    # merged images are materialised in the checkpoint folder first.
     return new.checkpoint(eager=True)
 
 
@@ -80,21 +85,92 @@ def ingest_fuel_stream(receipt_blocks: DataFrame, dest: str, state: str, checkpo
     batch's documents are merged with their stored images (``state``, one
     folder per document), renumbered, cleaned and their purchases rewritten
     in ``dest``. With ``totals``, the daily litres per vehicle, date and
-    jurisdiction are refreshed from the purchases after every batch.
-    Replaying a batch gives the same state, purchases and totals.
+    jurisdiction are kept up to date by applying each batch's change (see
+    ``update_daily_totals``). Replaying a batch gives the same state,
+    purchases and totals.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        merged = _merge_images(batch, state)
-        sinks.write_by_source(merged, state)
-        sinks.write_by_source(R.build_fuel(merged), dest)
+        old = _stored_images(batch, state)
+        merged = _merge_images(batch, old)
+        new_purchases = R.build_fuel(merged)
         if totals:
-            purchases = sinks.read_by_source(spark, dest, schemas.INGESTED_PURCHASES)
-            A.daily_fuel(purchases).checkpoint(eager=True).write.mode("overwrite").parquet(totals)
+            old_purchases = R.build_fuel(old) if old is not None else None
+            update_daily_totals(old_purchases, new_purchases, totals, batch_id)
+        sinks.write_by_source(merged, state)
+        sinks.write_by_source(new_purchases, dest)
 
     return _start(receipt_blocks, handle, checkpoint, available_now, interval)
 
 
+TOTALS_SCHEMA = ("vehicle_id string, fuel_date string, Jurisdiction string, total_liters double, "
+                 "images long, batch_id long, bucket int")
+GROUP = ["vehicle_id", "fuel_date", "Jurisdiction"]
+
+
+def _contributions(purchases: DataFrame, sign: int) -> DataFrame:
+    litres = F.col("Quantity").cast("float").cast("double") * F.lit(float(sign))
+    return purchases.select(F.col("vehicle_id"), F.col("PurchaseDate").alias("fuel_date"),
+                            F.col("Jurisdiction"), litres.alias("d_liters"),
+                            F.lit(sign).cast("long").alias("d_images"))
+
+
+def update_daily_totals(old_purchases: DataFrame | None, new_purchases: DataFrame, totals: str,
+                        batch_id: int, buckets: int = 64) -> None:
+    """Apply one batch's change to the daily fuel totals.
+
+    The change is the new purchases of the batch's documents minus their old
+    ones, summed per (vehicle, date, jurisdiction); only the hash buckets it
+    touches are read and rewritten. Every rewritten bucket carries a marker
+    row with the batch id, so a replayed batch leaves buckets it already
+    updated alone. Litres pass through a 32-bit float, as in the batch
+    totals, so adding and removing them is exact.
+    """
+    spark = new_purchases.sparkSession
+    change = _contributions(new_purchases, 1)
+    if old_purchases is not None:
+        change = change.unionByName(_contributions(old_purchases, -1))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in GROUP]), F.lit(buckets)).cast("int")
+    delta = (change.groupBy(*GROUP).agg(F.sum("d_liters").alias("d_liters"),
+                                         F.sum("d_images").alias("d_images"))
+                   .withColumn("bucket", bucket))
+    touched = delta.select("bucket").distinct()
+    if path_exists(spark, totals):
+        current = spark.read.schema(TOTALS_SCHEMA).parquet(totals).join(touched, "bucket", "left_semi")
+    else:
+        current = spark.createDataFrame([], TOTALS_SCHEMA)
+    done = (current.filter((F.col("images") < 0) & (F.col("batch_id") == F.lit(batch_id)))
+                   .select("bucket").distinct())
+    todo = touched.join(done, "bucket", "left_anti")
+    rows = current.filter(F.col("images") >= 0).join(todo, "bucket", "left_semi").alias("c")
+    d = delta.join(todo, "bucket", "left_semi").alias("d")
+    cond = F.lit(True)
+    for c in GROUP:
+        cond = cond & F.col(f"c.{c}").eqNullSafe(F.col(f"d.{c}"))
+    merged = rows.join(d, cond & (F.col("c.bucket") == F.col("d.bucket")), "full").select(
+        *[F.coalesce(F.col(f"c.{c}"), F.col(f"d.{c}")).alias(c) for c in GROUP],
+        (F.coalesce(F.col("c.total_liters"), F.lit(0.0)) + F.coalesce(F.col("d.d_liters"), F.lit(0.0)))
+        .alias("total_liters"),
+        (F.coalesce(F.col("c.images"), F.lit(0)) + F.coalesce(F.col("d.d_images"), F.lit(0)))
+        .alias("images"),
+        F.lit(batch_id).cast("long").alias("batch_id"),
+        F.coalesce(F.col("c.bucket"), F.col("d.bucket")).alias("bucket"))
+    kept = merged.filter(F.col("images") > 0)
+    markers = todo.select(*[F.lit(None).cast("string").alias(c) for c in GROUP],
+                          F.lit(0.0).alias("total_liters"), F.lit(-1).cast("long").alias("images"),
+                          F.lit(batch_id).cast("long").alias("batch_id"), "bucket")
+    # The buckets are rewritten from what was just read from them.
+    out = kept.unionByName(markers).checkpoint(eager=True)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket").parquet(totals))
+
+
+def read_daily_totals(spark: SparkSession, totals: str) -> DataFrame:
+    """The daily fuel totals kept by ``ingest_fuel_stream``."""
+    return (spark.read.schema(TOTALS_SCHEMA).parquet(totals).filter(F.col("images") > 0)
+                 .select("vehicle_id", "fuel_date", "Jurisdiction", "total_liters"))
+
+
 def notification_stream(notifications: DataFrame, records: str, checkpoint: str,
                         redelivery_window: str = "1 day", available_now: bool = False,
                         interval: str | None = None) -> StreamingQuery:

@@ -86,3 +86,24 @@ def test_write_by_source_replaces_only_its_sources(spark, sf0001):
 def _counts(spark, path):
     df = sinks.read_by_source(spark, path, schemas.TRIPS)
     return {r.source_key: r["count"] for r in df.groupBy("source_key").count().collect()}
+
+
+def test_daily_totals_updates_are_exact_and_replay_safe(spark):
+    from roadtally.streaming.ingest import read_daily_totals, update_daily_totals
+
+    cols = "vehicle_id string, PurchaseDate string, Jurisdiction string, Quantity double"
+    first = spark.createDataFrame([("T1", "2024-01-01", "AB", 100.1), ("T1", "2024-01-01", "AB", 50.0),
+                                   ("T2", None, None, 10.0)], cols)
+    path = os.path.join(tempfile.mkdtemp(prefix="totals-"), "totals")
+    update_daily_totals(None, first, path, batch_id=0)
+    update_daily_totals(None, first, path, batch_id=0)  # a replayed batch changes nothing
+    got = {(r.vehicle_id, r.fuel_date, r.Jurisdiction): r.total_liters
+           for r in read_daily_totals(spark, path).collect()}
+    assert got == {("T1", "2024-01-01", "AB"): 100.0999984741211 + 50.0, ("T2", None, None): 10.0}
+    # A re-arrival moves one image to another day and drops the null group.
+    second = spark.createDataFrame([("T1", "2024-01-02", "AB", 50.0)], cols)
+    old = spark.createDataFrame([("T1", "2024-01-01", "AB", 50.0), ("T2", None, None, 10.0)], cols)
+    update_daily_totals(old, second, path, batch_id=1)
+    got = {(r.vehicle_id, r.fuel_date, r.Jurisdiction): r.total_liters
+           for r in read_daily_totals(spark, path).collect()}
+    assert got == {("T1", "2024-01-01", "AB"): 100.0999984741211, ("T1", "2024-01-02", "AB"): 50.0}
