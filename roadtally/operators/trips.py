@@ -62,6 +62,41 @@ def prefix_raw_columns(df: DataFrame, keep=("source_key", "row_index", "arrived_
     return df.withColumnsRenamed({c: prefix + c for c in df.columns if c not in keep})
 
 
+def format_date_columns(df: DataFrame) -> DataFrame:
+    """Every date or timestamp column as 'YYYY-MM-DD' text; null stays null."""
+    dated = {f.name for f in df.schema.fields
+             if isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))}
+    return df.select(*[F.date_format(F.col(f"`{c}`"), "yyyy-MM-dd").alias(c) if c in dated
+                       else F.col(f"`{c}`") for c in df.columns])
+
+
+def normalize_nulls(df: DataFrame) -> DataFrame:
+    """Floating-point NaN as null, so missing numbers read the same everywhere."""
+    floating = {f.name for f in df.schema.fields
+                if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    return df.select(*[F.when(~F.isnan(F.col(f"`{c}`")), F.col(f"`{c}`")).alias(c) if c in floating
+                       else F.col(f"`{c}`") for c in df.columns])
+
+
+def stamp_vehicle(df: DataFrame, vehicle_id: str | Column | None = None) -> DataFrame:
+    """Add ``vehicle_id``: a given id, or the folder name of ``source_key``."""
+    if vehicle_id is None:
+        value = X.vehicle_from_key(F.col("source_key"))
+    elif isinstance(vehicle_id, Column):
+        value = vehicle_id
+    else:
+        value = F.lit(vehicle_id)
+    return df.withColumn("vehicle_id", value)
+
+
+def stamp_processed_at(df: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Add ``processed_at``: the run date as ISO text (today in UTC by default)."""
+    value = F.lit(as_of) if as_of else F.date_format(
+        F.date_from_unix_date(F.floor(F.unix_seconds(F.current_timestamp()) / 86400).cast("int")),
+        "yyyy-MM-dd")
+    return df.withColumn("processed_at", value)
+
+
 def date_problem(raw_date: Column) -> Column:
     """True when the date cell holds text that reads as no date."""
     return (F.coalesce(X.strip(raw_date), F.lit("")) != "") & X.parse_log_date(raw_date).isNull()
@@ -196,15 +231,12 @@ def build_trips(log_rows: DataFrame, route_model=None, as_of: str | Column | Non
         rows = rows.withColumn(name, X.plain_decimal(F.col(raw)))
     rows = resolve_places(rows)
     rows = rows.withColumn("raw_Date", F.coalesce(F.col("_date"), F.col("raw_Date")))
-    rows = rows.withColumn("vehicle_id", X.vehicle_from_key(F.col("source_key")))
+    rows = stamp_vehicle(rows)
     rows = route_splits(rows, route_model)
-    if as_of is None:
-        stamp = F.date_format(F.current_date(), "yyyy-MM-dd")
-    elif isinstance(as_of, Column):
-        stamp = as_of
+    if isinstance(as_of, Column):
+        rows = rows.withColumn("processed_at", as_of)
     else:
-        stamp = F.lit(as_of)
-    rows = rows.withColumn("processed_at", stamp)
+        rows = stamp_processed_at(rows, as_of)
     return rows.select(*TRIP_COLUMNS)
 
 

@@ -200,3 +200,65 @@ RECORD_SCHEMA = ("notification_id string, eventName string, eventTime timestamp,
 def current_file_list(spark: SparkSession, records: str) -> DataFrame:
     """The files to ingest according to every notification recorded so far."""
     return current_files(spark.read.schema(RECORD_SCHEMA).parquet(records))
+
+
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def upload_stream(spark: SparkSession, folder: str, pattern: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of uploaded files under ``folder`` (all depths) matching
+    ``pattern``: path, modificationTime, length, content."""
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+                   .option("pathGlobFilter", pattern).option("recursiveFileLookup", "true"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(folder)
+
+
+def ingest_workbook_stream(spark: SparkSession, folder: str, dest: str, checkpoint: str,
+                           route_model=None, repair_model=None, as_of: str | Column | None = None,
+                           available_now: bool = False, interval: str | None = None,
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Ingest driver-log workbooks as they land under ``folder``: each
+    micro-batch reads its workbooks, builds their trips and overwrites those
+    workbooks' outputs in ``dest``. A workbook already seen is not read again
+    (the file source remembers it in the checkpoint); a corrected workbook is
+    re-ingested with the batch job ``ingest_log_workbooks``."""
+    from roadtally.operators.inference import repair_log_rows
+    from roadtally.sources.files import relative_key
+    from roadtally.sources.workbooks import cells_of_files, rows_of_cells
+
+    stream = upload_stream(spark, folder, "*.xlsx", max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        files = batch.select(relative_key(spark, folder).alias("source_key"), "content",
+                             F.col("modificationTime").alias("arrived_at")).checkpoint(eager=True)
+        rows = rows_of_cells(cells_of_files(files))
+        rows = rows.join(files.select("source_key", "arrived_at"), "source_key", "left")
+        rows = repair_log_rows(rows, repair_model)
+        sinks.write_by_source(build_trips(rows, route_model=route_model, as_of=as_of), dest)
+
+    return _start(stream, handle, checkpoint, available_now, interval)
+
+
+def ingest_document_stream(spark: SparkSession, folder: str, dest: str, checkpoint: str,
+                           extractor, available_now: bool = False, interval: str | None = None,
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Ingest receipt documents as they land under ``folder``: each
+    micro-batch unpacks its documents, calls the extractor once per image and
+    overwrites those documents' purchases in ``dest``."""
+    from roadtally.operators.inference import extract_receipt_blocks
+    from roadtally.sources.documents import members_of_files
+    from roadtally.sources.files import relative_key
+
+    stream = upload_stream(spark, folder, "*.docx", max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        docs = batch.select(relative_key(spark, folder).alias("source_key"), "content",
+                            "modificationTime")
+        images = members_of_files(docs).filter(F.col("error").isNull())
+        responses = extract_receipt_blocks(images, extractor)
+        sinks.write_by_source(R.build_fuel(responses), dest)
+
+    return _start(stream, handle, checkpoint, available_now, interval)
