@@ -130,39 +130,45 @@ def _code_in_text(text: Column, code: str) -> Column:
     return text.rlike(rf"(?iU)\b{code}\b")
 
 
-def resolve_place(col: Column, codes=TRIP_PLACE_CODES, gazetteer=GAZETTEER) -> Column:
+def resolve_place(col: Column, codes=TRIP_PLACE_CODES, gazetteer=GAZETTEER,
+                  stripped: Column | None = None) -> Column:
     """struct<city, province> of a free-text trip place.
 
     A province code standing as a word (any case) wins first, in list order,
     with the text before the first comma as the city; then the first
     gazetteer city the text contains, with its own spelling; else the text
     itself and 'Unknown'. Empty or missing text is ('Unknown', 'Unknown').
+    ``stripped`` may pass the already-trimmed text to save recomputing it.
     """
-    t = strip(col)
+    t = strip(col) if stripped is None else stripped
     head = strip(F.substring_index(t, ",", 1))
-    by_code = None
-    for code in reversed(codes):
-        hit = F.when(_code_in_text(t, code), F.struct(head.alias("city"), F.lit(code).alias("province")))
-        by_code = hit if by_code is None else F.coalesce(hit, by_code)
-    by_city = gazetteer_match(t, gazetteer)
+    code = None
+    for c in codes:
+        code = (F.when(_code_in_text(t, c), F.lit(c)) if code is None
+                else code.when(_code_in_text(t, c), F.lit(c)))
+    by_code = F.struct(head.alias("city"), code.alias("province"))
     fallback = F.struct(t.alias("city"), F.lit("Unknown").alias("province"))
     unknown = F.struct(F.lit("Unknown").alias("city"), F.lit("Unknown").alias("province"))
     return (F.when(col.isNull() | (col == ""), unknown)
-             .otherwise(F.coalesce(by_code, by_city, fallback)))
+             .when(code.isNotNull(), by_code)
+             .otherwise(F.coalesce(gazetteer_match(t, gazetteer), fallback)))
 
 
 def gazetteer_match(text: Column, gazetteer=GAZETTEER) -> Column:
     """struct<city, province> of the first gazetteer city, in list order,
     whose name ``text`` contains (case-insensitive); null when none does.
 
-    One array lookup keeps the generated code small however long the list.
+    One CASE expression yields the city's position, so generated code stays
+    small however long the list.
     """
-    names = F.array(*[F.lit(city.lower()) for city, _ in gazetteer])
     entries = F.array(*[F.struct(F.lit(city).alias("city"), F.lit(province).alias("province"))
                         for city, province in gazetteer])
     lowered = F.lower(text)
-    pos = F.array_position(F.transform(names, lambda name: lowered.contains(name)), True)
-    return F.when(pos > 0, F.try_element_at(entries, pos.cast("int")))
+    pos = None
+    for i, (city, _) in enumerate(gazetteer, start=1):
+        hit = lowered.contains(city.lower())
+        pos = F.when(hit, F.lit(i)) if pos is None else pos.when(hit, F.lit(i))
+    return F.when(pos.isNotNull(), F.try_element_at(entries, pos))
 
 
 def place_key(col: Column) -> Column:

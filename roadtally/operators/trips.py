@@ -128,12 +128,25 @@ def clean_fields(rows: DataFrame) -> DataFrame:
 
 
 def resolve_places(rows: DataFrame) -> DataFrame:
-    """City and province of both trip ends."""
-    o = X.resolve_place(F.col("raw_Origin"))
-    d = X.resolve_place(F.col("raw_Destination"))
-    return rows.select("*", o["city"].alias("origin_city"), o["province"].alias("origin_jurisdiction"),
-                       d["city"].alias("destination_city"),
-                       d["province"].alias("destination_jurisdiction"))
+    """City and province of both trip ends.
+
+    The trimmed texts are computed once in their own projection, which the
+    many match conditions then read.
+    """
+    cols = rows.columns
+    trimmed = rows.withColumns({"_o_text": X.strip(F.col("raw_Origin")),
+                                "_d_text": X.strip(F.col("raw_Destination"))})
+    o = X.resolve_place(F.col("raw_Origin"), stripped=F.col("_o_text"))
+    d = X.resolve_place(F.col("raw_Destination"), stripped=F.col("_d_text"))
+    # Produced by a one-row generator: a later filter on a province (which
+    # rows need a model call) then stays above it instead of being rewritten
+    # into a second copy of the whole matching expression.
+    resolved = trimmed.select("*", F.inline(F.array(F.struct(o.alias("_o"), d.alias("_d")))))
+    return resolved.select(*[F.col(f"`{c}`") for c in cols],
+                           F.col("_o.city").alias("origin_city"),
+                           F.col("_o.province").alias("origin_jurisdiction"),
+                           F.col("_d.city").alias("destination_city"),
+                           F.col("_d.province").alias("destination_jurisdiction"))
 
 
 def fallback_split(origin: Column, destination: Column) -> Column:
