@@ -83,15 +83,19 @@ def _answer_for(answers: Column, alias: str) -> Column:
 def receipt_fields(images: DataFrame) -> DataFrame:
     """One row per image with its position in the document and the five raw
     answers (date, fuel type, volume, price, location); images without
-    answers keep their row with nulls."""
-    numbered = number_receipts(images)
-    # Resolved once into a column; Spark keeps this projection separate
-    # because the five fields below all read it.
-    resolved = numbered.withColumn("_answers", answers_by_alias(F.col("blocks")))
-    return resolved.select(
-        "source_key", "member", "receipt_index",
+    answers keep their row with nulls. ``no_response`` marks images whose
+    response is missing or empty."""
+    # Answers are resolved before numbering, so the numbering step carries
+    # five short texts per image instead of the whole response. Resolved once
+    # into a column, which the five fields below all read.
+    resolved = images.withColumn("_answers", answers_by_alias(F.col("blocks")))
+    fields = resolved.select(
+        "source_key", "member",
         *[_answer_for(F.col("_answers"), alias).alias(column) for alias, column in RECEIPT_FIELDS],
-        "blocks")
+        (F.col("blocks").isNull() | (F.size(F.col("blocks")) == 0)).alias("no_response"))
+    numbered = number_receipts(fields)
+    return numbered.select("source_key", "member", "receipt_index",
+                           *[column for _, column in RECEIPT_FIELDS], "no_response")
 
 
 def clean_purchases(fields: DataFrame) -> DataFrame:
@@ -113,9 +117,8 @@ def build_fuel(responses: DataFrame) -> DataFrame:
     fails; an image without a response is kept with ``ingest_error``."""
     fields = receipt_fields(latest_images(responses))
     cleaned = clean_purchases(fields)
-    no_response = F.col("blocks").isNull() | (F.size(F.col("blocks")) == 0)
     cleaned = cleaned.withColumn("ingest_error",
-                                 F.when(no_response, F.lit("no extraction response")))
+                                 F.when(F.col("no_response"), F.lit("no extraction response")))
     return cleaned.select(*PURCHASE_COLUMNS, "ingest_error")
 
 

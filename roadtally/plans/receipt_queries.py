@@ -35,7 +35,7 @@ def resolve_receipt_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 def receipt_fields(spark: SparkSession, folder: str) -> DataFrame:
     """One row per image: position and the five raw extracted fields."""
-    return _fields(spark, folder).drop("blocks")
+    return _fields(spark, folder).drop("no_response")
 
 
 def purchase_dates(spark: SparkSession, folder: str) -> DataFrame:
