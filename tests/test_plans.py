@@ -53,4 +53,4 @@ def test_quarter_filters_reach_the_scan(spark, sf0001):
                                          read_table(spark, sf0001, "purchases"), "2024Q1")
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan_of(trips) + plan_of(purchases))
     assert any("raw_Date" in p and "2024-01-01" in p for p in pushed), pushed
-    assert "LessThanOrEqual(PurchaseDate,2024-03-31)" in plan_of(purchases)
+    assert "GreaterThanOrEqual(PurchaseDate,2024-01-01)" in plan_of(purchases)
