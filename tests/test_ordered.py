@@ -54,3 +54,33 @@ def test_running_sum_and_row_number_equal_window(spark):
             assert (r.lo, r.hi, r.k) == (1, r.n, r.n)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+from hypothesis import HealthCheck, given, settings  # noqa: E402
+from hypothesis import strategies as st  # noqa: E402
+
+ROWS = st.lists(st.tuples(st.sampled_from(["HOT", "HOT", "HOT", "a", "b", None]),
+                          st.sampled_from(["2024-01-01", "2024-01-02", None]),
+                          st.one_of(st.none(), st.integers(0, 5).map(float)),
+                          st.one_of(st.none(), st.integers(0, 5).map(float)),
+                          st.integers(0, 1)),
+                min_size=1, max_size=60)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=ROWS, parts=st.integers(1, 9))
+def test_ordered_scans_match_windows_for_any_layout(spark, rows, parts):
+    df = spark.createDataFrame(rows, "g string, d string, s double, e double, f int").repartition(parts)
+    order = [F.col("d").asc_nulls_first(), F.col("s").asc_nulls_first(), F.col("e").asc_nulls_first()]
+    want_prev = df.withColumn("prev_e", F.lag("e").over(Window.partitionBy("g").orderBy(*order)))
+    got_prev = previous_row(df, ["g"], ["d", "s"], ["e"])
+    cols = ["g", "d", "s", "e", "f", "prev_e"]
+    assert sorted(map(tuple, got_prev.select(cols).collect()), key=repr) == \
+        sorted(map(tuple, want_prev.select(cols).collect()), key=repr)
+    w = (Window.partitionBy("g").orderBy(*order, F.col("f").asc_nulls_first())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    want_sum = df.withColumn("cum", F.sum("f").over(w))
+    got_sum = running_sum(df, ["g"], ["d", "s", "e"], "f", "cum")
+    cols = ["g", "d", "s", "e", "f", "cum"]
+    assert sorted(map(tuple, got_sum.select(cols).collect()), key=repr) == \
+        sorted(map(tuple, want_sum.select(cols).collect()), key=repr)
