@@ -210,6 +210,40 @@ def route_splits(rows: DataFrame, model=None) -> DataFrame:
                       .drop("_fallback", "_needs", "_parsed"))
 
 
+ROUTE_FIELDS = ("origin_city", "origin_jurisdiction", "destination_city",
+                "destination_jurisdiction", "Distance_km")
+
+
+def route_splits_by_route(rows: DataFrame, model) -> DataFrame:
+    """``route_splits`` with one model call per distinct route instead of per
+    row: rows that share both places, both provinces and the distance share
+    the request and its reply. ``model`` maps a DataFrame of distinct
+    requests (the route fields) to one with those fields and ``reply``."""
+    o, d = F.col("origin_jurisdiction"), F.col("destination_jurisdiction")
+    distance = (F.col("Distance_km") if "Distance_km" in rows.columns
+                else X.plain_decimal(F.col("raw_Distance_km")))
+    keyed = rows.withColumn("_route_km", distance)
+    fields = [f if f != "Distance_km" else "_route_km" for f in ROUTE_FIELDS]
+    requests = (keyed.filter(needs_model(o, d)).select(*fields).distinct()
+                     .withColumnRenamed("_route_km", "Distance_km"))
+    replies = model(requests).select(
+        *[F.col(f).alias(f"_r_{i}") for i, f in enumerate(ROUTE_FIELDS)],
+        X.parse_split(F.col("reply")).alias("_parsed"))
+    cond = F.lit(True)
+    for i, f in enumerate(fields):
+        cond = cond & F.col(f).eqNullSafe(F.col(f"_r_{i}"))
+    with_reply = keyed.join(replies, cond, "left").drop(*[f"_r_{i}" for i in range(len(fields))])
+    fallback = fallback_split(o, d)
+    needs = needs_model(o, d)
+    return (with_reply
+            .withColumn("jurisdiction_breakdown",
+                        F.when(~needs | F.col("_parsed").isNull(), fallback).otherwise(F.col("_parsed")))
+            .withColumn("split_source", F.when(~needs, F.lit("same_province"))
+                        .when(F.col("_parsed").isNotNull(), F.lit("model"))
+                        .otherwise(F.lit("fallback")))
+            .drop("_parsed", "_route_km"))
+
+
 def stored_reply_model(replies: DataFrame):
     """A route model that answers each request with the log row's latest
     stored reply, and fails (no reply) where there is none."""

@@ -46,3 +46,38 @@ def test_json_payloads(spark):
     assert rows[1].a == "no list here"
     assert rows[2].o == "" and rows[2].m == '{\n"ON": 1}'
     assert rows[3].o == '{"ON": 1}'
+
+
+def test_route_splits_by_route_calls_once_per_route(spark):
+    from roadtally.operators.inference import python_model
+    from roadtally.operators.trips import resolve_places, route_splits_by_route
+
+    # Made-up log rows: two share a route, one stays in one province.
+    rows = spark.createDataFrame([
+        ("f1", 1, "Barrie, ON", "Gatineau, QC", "400"),
+        ("f1", 2, "Barrie, ON", "Gatineau, QC", "400"),
+        ("f2", 1, "Calgary", "Red Deer", "150"),
+        ("f2", 2, "Lankey", "Lankey", "10"),
+    ], "source_key string, row_index long, raw_Origin string, raw_Destination string, "
+       "raw_Distance_km string")
+    places = resolve_places(rows)
+
+    def reply(oc, op, dc, dp, km):
+        return '{"ON": 70.0, "QC": 30.0}' if op == "ON" else "no idea"
+
+    model = python_model(reply, ["origin_city", "origin_jurisdiction", "destination_city",
+                                 "destination_jurisdiction", "Distance_km"],
+                         ["origin_city", "origin_jurisdiction", "destination_city",
+                          "destination_jurisdiction", "Distance_km"])
+    requested = []
+
+    def counting(requests):
+        requested.append(requests.count())
+        return model(requests)
+
+    out = {(r.source_key, r.row_index): (dict(r.jurisdiction_breakdown), r.split_source)
+           for r in route_splits_by_route(places, counting).collect()}
+    assert requested == [2]
+    assert out[("f1", 1)] == out[("f1", 2)] == ({"ON": 70.0, "QC": 30.0}, "model")
+    assert out[("f2", 1)] == ({"AB": 100.0}, "same_province")
+    assert out[("f2", 2)] == ({"Unknown": 50.0}, "fallback")
