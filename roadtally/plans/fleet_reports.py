@@ -177,3 +177,27 @@ def quarterly_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quarterly_audit_rows(read_table(spark, folder, "trips"),
                                 read_table(spark, folder, "purchases"), QUARTER)
 
+
+
+def ifta_net_gallons(spark: SparkSession, folder: str) -> DataFrame:
+    """Per quarter and jurisdiction, the gallons a fuel-tax return settles.
+
+    The fleet's fuel economy for the quarter is all its miles over all its
+    gallons. A jurisdiction's taxable gallons are its miles at that economy;
+    the gallons bought there were already taxed at the pump; the difference
+    is what the return pays (positive) or claims back (negative). Distance
+    and fuel are from current trips and distinct purchases, as in the
+    quarterly totals. No tax rates are applied.
+    """
+    totals = quarterly_jurisdiction_totals(spark, folder)
+    miles = F.coalesce(F.col("km"), F.lit(0.0)) * F.lit(DEFAULT_AUDIT.km_to_miles)
+    paid = F.coalesce(F.col("liters"), F.lit(0.0)) * F.lit(DEFAULT_AUDIT.litres_to_gallons)
+    rows = totals.select("quarter", "Jurisdiction", miles.alias("miles"), paid.alias("paid_gallons"))
+    # One row per quarter: small by construction, so it is broadcast.
+    fleet = rows.groupBy("quarter").agg(
+        F.try_divide(F.sum("miles"), F.sum("paid_gallons")).alias("fleet_mpg"))
+    out = rows.join(F.broadcast(fleet), "quarter", "left")
+    taxable = F.try_divide(F.col("miles"), F.col("fleet_mpg"))
+    return out.select("quarter", "Jurisdiction", "miles", "fleet_mpg",
+                      taxable.alias("taxable_gallons"), "paid_gallons",
+                      (taxable - F.col("paid_gallons")).alias("net_taxable_gallons"))

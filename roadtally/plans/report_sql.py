@@ -129,3 +129,17 @@ SELECT Jurisdiction, substr(PurchaseDate, 1, 7) AS month, CAST(count(*) AS BIGIN
 FROM (SELECT DISTINCT * FROM purchases)
 WHERE PurchaseDate IS NOT NULL AND Jurisdiction IS NOT NULL AND Quantity > 0 AND TotalAmount > 0
 GROUP BY Jurisdiction, substr(PurchaseDate, 1, 7)"""
+
+IFTA_NET_GALLONS_SQL = _WITH_PER_VEHICLE + """,
+totals AS (
+  SELECT quarter, Jurisdiction, coalesce(sum(km), 0) * 0.621371 AS miles,
+         coalesce(sum(liters), 0) * 0.264172 AS paid_gallons
+  FROM per_vehicle GROUP BY quarter, Jurisdiction
+),
+fleet AS (
+  SELECT quarter, sum(miles) / nullif(sum(paid_gallons), 0) AS fleet_mpg FROM totals GROUP BY quarter
+)
+SELECT t.quarter, t.Jurisdiction, t.miles, f.fleet_mpg,
+       t.miles / nullif(f.fleet_mpg, 0) AS taxable_gallons, t.paid_gallons,
+       t.miles / nullif(f.fleet_mpg, 0) - t.paid_gallons AS net_taxable_gallons
+FROM totals t LEFT JOIN fleet f USING (quarter)"""

@@ -18,6 +18,7 @@ CASES = [
     (FR.unbalanced_splits, S.UNBALANCED_SPLITS_SQL),
     (FR.trip_chains, S.TRIP_CHAINS_SQL),
     (FR.quarterly_audit, audit_sql.QUARTERLY_AUDIT_SQL),
+    (FR.ifta_net_gallons, S.IFTA_NET_GALLONS_SQL),
     (RQ.validate_purchases, S.VALIDATE_PURCHASES_SQL),
     (RQ.duplicate_receipts, S.DUPLICATE_RECEIPTS_SQL),
     (RQ.fuel_unit_prices, S.FUEL_UNIT_PRICES_SQL),
