@@ -80,3 +80,14 @@ def merge_by_source(current: DataFrame, incoming: DataFrame) -> DataFrame:
     keys = incoming.select("source_key").distinct()
     kept = current.join(keys, "source_key", "left_anti")
     return distinct_rows(kept.unionByName(incoming.select(*current.columns)))
+
+
+def quarantine(issues: DataFrame, rows: DataFrame, keys: list[str], path: str) -> DataFrame:
+    """Append the rows with issues to the quarantine folder ``path`` and
+    return the rows without issues, which continue to ingest."""
+    issues.write.mode("append").parquet(path)
+    flagged = issues.select(*keys).distinct()
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & rows[k].eqNullSafe(flagged[k])
+    return rows.join(flagged, cond, "left_anti")

@@ -118,3 +118,15 @@ def quarterly_audit_rows(trips: DataFrame, purchases: DataFrame, quarter: str,
     """The audit over one quarter's trips and purchases only."""
     t, p = quarter_inputs(trips, purchases, quarter)
     return A.audit_fleet(t, p, config or AuditConfig())
+
+
+def publish_quarter(trips: DataFrame, purchases: DataFrame, quarter: str, root: str,
+                    config: AuditConfig | None = None) -> DataFrame:
+    """Audit one quarter and replace ``root``/quarter=<quarter> with its
+    flagged vehicles' rows; other quarters' folders are left alone. Returns
+    the quarter's audit rows."""
+    rows = quarterly_audit_rows(trips, purchases, quarter, config)
+    (A.flagged_vehicles(rows).withColumn("quarter", F.lit(quarter))
+      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+      .partitionBy("quarter").parquet(root))
+    return rows

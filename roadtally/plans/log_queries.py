@@ -99,15 +99,28 @@ def build_trips(spark: SparkSession, folder: str) -> DataFrame:
     return TR.build_trips(_logs(spark, folder), route_model=model)
 
 
-def validate_log_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Pending log rows whose date, distance or odometer cells cannot be read."""
-    rows = TR.latest_uploads(_logs(spark, folder))
+def log_row_issues(rows: DataFrame) -> DataFrame:
+    """Log rows whose date, distance or odometer cells cannot be read, with
+    the failed columns in a fixed order."""
     checks = [("raw_Date", TR.date_problem(F.col("raw_Date")))]
     checks += [(raw, X.plain_decimal(F.col(raw)).isNull()) for raw, _ in TR.MEASURES]
     flagged = rows.select("source_key", "row_index", "arrived_at", issues_array(checks).alias("issues"))
     return flagged.filter(F.size("issues") > 0)
 
 
+def validate_log_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending log rows whose date, distance or odometer cells cannot be read."""
+    return log_row_issues(TR.latest_uploads(_logs(spark, folder)))
+
+
+def quarantine_log_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Write unreadable log rows to the quarantine folder ``path``; return
+    the others, which continue to ingest."""
+    from roadtally.operators.purchases import quarantine
+
+    return quarantine(log_row_issues(rows), rows, ["source_key", "row_index", "arrived_at"], path)
+
+
 def unresolved_place_ends(rows: DataFrame) -> DataFrame:
     """Both ends of every row whose place resolves to no province."""
     places = TR.resolve_places(rows)

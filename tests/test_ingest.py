@@ -107,3 +107,33 @@ def test_daily_totals_updates_are_exact_and_replay_safe(spark):
     got = {(r.vehicle_id, r.fuel_date, r.Jurisdiction): r.total_liters
            for r in read_daily_totals(spark, path).collect()}
     assert got == {("T1", "2024-01-01", "AB"): 100.0999984741211, ("T1", "2024-01-02", "AB"): 50.0}
+
+
+def test_quarantine_and_quarter_folders(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from roadtally.operators.purchases import purchase_issues, quarantine
+    from roadtally.plans.audit_queries import publish_quarter, quarterly_audit_rows
+    from roadtally.plans.log_queries import log_row_issues, quarantine_log_rows
+
+    root = tempfile.mkdtemp(prefix="quarantine-")
+    logs = read_table(spark, sf0001, "log_rows")
+    passing = quarantine_log_rows(logs, os.path.join(root, "logs"))
+    held = spark.read.parquet(os.path.join(root, "logs"))
+    assert held.count() == log_row_issues(logs).count()
+    assert passing.count() + logs.join(held.select("source_key", "row_index", "arrived_at").distinct(),
+                                       ["source_key", "row_index", "arrived_at"], "left_semi").count() \
+        == logs.count()
+    fuel = read_table(spark, sf0001, "purchases")
+    ok = quarantine(purchase_issues(fuel), fuel, ["source_key", "receipt_index"], os.path.join(root, "fuel"))
+    assert ok.filter(F.col("PurchaseDate").isNull()).count() == 0
+
+    trips = read_table(spark, sf0001, "trips")
+    out = os.path.join(root, "audit")
+    publish_quarter(trips, fuel, "2024Q1", out)
+    publish_quarter(trips, fuel, "2024Q2", out)
+    publish_quarter(trips, fuel, "2024Q1", out)
+    written = spark.read.parquet(out)
+    assert {r.quarter for r in written.select("quarter").distinct().collect()} == {"2024Q1", "2024Q2"}
+    q1 = quarterly_audit_rows(trips, fuel, "2024Q1").filter("vehicle_has_any_anomaly").count()
+    assert written.filter("quarter = '2024Q1'").count() == q1
