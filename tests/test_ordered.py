@@ -84,3 +84,23 @@ def test_ordered_scans_match_windows_for_any_layout(spark, rows, parts):
     cols = ["g", "d", "s", "e", "f", "cum"]
     assert sorted(map(tuple, got_sum.select(cols).collect()), key=repr) == \
         sorted(map(tuple, want_sum.select(cols).collect()), key=repr)
+
+
+def test_one_hot_group_spreads_over_tasks(spark):
+    from roadtally.operators.ordered import _positioned
+
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        # Every row belongs to one vehicle, as when trucks cannot be identified.
+        df = spark.range(40000).select(F.lit("UNASSIGNED").alias("vehicle_id"),
+                                       (F.col("id") % 365).cast("string").alias("day"),
+                                       F.col("id").cast("double").alias("odo"))
+        sizes = [r["count"] for r in _positioned(df, ["vehicle_id", "day", "odo"])
+                 .groupBy("_part").count().collect()]
+        assert len(sizes) >= 6
+        assert max(sizes) <= 3 * (40000 / len(sizes))
+        got = previous_row(df, ["vehicle_id"], ["day", "odo"], ["odo"])
+        assert got.filter(F.col("prev_odo").isNull()).count() == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
