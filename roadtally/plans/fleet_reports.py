@@ -201,3 +201,18 @@ def ifta_net_gallons(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("quarter", "Jurisdiction", "miles", "fleet_mpg",
                       taxable.alias("taxable_gallons"), "paid_gallons",
                       (taxable - F.col("paid_gallons")).alias("net_taxable_gallons"))
+
+
+def fuel_outside_travel(spark: SparkSession, folder: str) -> DataFrame:
+    """Fuel bought in a jurisdiction where the vehicle logged no travel in the
+    same quarter: per vehicle, quarter and jurisdiction, the purchases and
+    litres. Both sides are reduced to one row per vehicle, quarter and
+    jurisdiction before the anti join, so no vehicle's trips meet in one task.
+    """
+    trips = read_table(spark, folder, "trips")
+    purchases = read_table(spark, folder, "purchases")
+    travelled = (dated_legs(current_trips(trips))
+                 .select("vehicle_id", "quarter", "Jurisdiction").distinct())
+    fuel = (dated_fuel(purchases).groupBy("vehicle_id", "quarter", "Jurisdiction")
+            .agg(F.count(F.lit(1)).cast("long").alias("purchases"), F.sum("Quantity").alias("liters")))
+    return fuel.join(travelled, ["vehicle_id", "quarter", "Jurisdiction"], "left_anti")

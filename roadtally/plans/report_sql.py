@@ -143,3 +143,11 @@ SELECT t.quarter, t.Jurisdiction, t.miles, f.fleet_mpg,
        t.miles / nullif(f.fleet_mpg, 0) AS taxable_gallons, t.paid_gallons,
        t.miles / nullif(f.fleet_mpg, 0) - t.paid_gallons AS net_taxable_gallons
 FROM totals t LEFT JOIN fleet f USING (quarter)"""
+
+FUEL_OUTSIDE_TRAVEL_SQL = ("WITH" + _CURRENT_TRIPS + "," + _DATED_LEGS + "," + _DATED_FUEL + """
+SELECT f.vehicle_id, f.quarter, f.Jurisdiction, CAST(count(*) AS BIGINT) AS purchases,
+       sum(f.liters) AS liters
+FROM dated_fuel f
+WHERE NOT EXISTS (SELECT 1 FROM dated_legs l WHERE l.vehicle_id = f.vehicle_id
+                  AND l.quarter = f.quarter AND l.Jurisdiction = f.Jurisdiction)
+GROUP BY f.vehicle_id, f.quarter, f.Jurisdiction""")
