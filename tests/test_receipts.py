@@ -172,3 +172,20 @@ def test_extraction_coverage_adds_up(spark, folder):
                        if a.get(alias) is not None and a.get(alias).strip() != "")
         missing = sum(1 for _, _, a in want.values() if alias not in a)
         assert (r.answered, r.missing) == (answered, missing)
+
+
+def test_merge_purchase_uploads_replaces_per_document(spark, folder):
+    merged = {}
+    for r in Q.merge_purchase_uploads(spark, folder).collect():
+        merged.setdefault(r.source_key, []).append(tuple(r))
+    new = {}
+    for r in Q.build_fuel(spark, folder).drop("ingest_error").collect():
+        new.setdefault(r.source_key, set()).add(tuple(r))
+    old = {}
+    for r in pq.read_table(f"{folder}/purchases.parquet").to_pylist():
+        old.setdefault(r["source_key"], set()).add(tuple(r.values()))
+    assert set(merged) == set(new) | set(old)
+    for key, rows in merged.items():
+        assert len(rows) == len(set(rows))  # exact duplicates count once
+        want = new[key] if key in new else old[key]
+        assert set(rows) == want, key
