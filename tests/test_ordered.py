@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -56,9 +58,6 @@ def test_running_sum_and_row_number_equal_window(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
-from hypothesis import HealthCheck, given, settings  # noqa: E402
-from hypothesis import strategies as st  # noqa: E402
-
 ROWS = st.lists(st.tuples(st.sampled_from(["HOT", "HOT", "HOT", "a", "b", None]),
                           st.sampled_from(["2024-01-01", "2024-01-02", None]),
                           st.one_of(st.none(), st.integers(0, 5).map(float)),
