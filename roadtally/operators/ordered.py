@@ -138,6 +138,56 @@ def running_sum(df: DataFrame, group: Sequence[str], order: Sequence[str],
     return joined.select(*[F.col(c) for c in cols], total.alias(name))
 
 
+def segment_numbers(df: DataFrame, group: Sequence[str], order: Sequence[str],
+                    values: Sequence[str], starts, name: str,
+                    prefix: str = "prev_") -> DataFrame:
+    """Number the runs ("segments") of each group in order, in one pass.
+
+    ``starts`` receives a dict mapping each name in ``values`` to the
+    previous row's value (null on a group's first row) and returns a boolean
+    Column: true where a new segment begins. The result has ``name``, the
+    1-based segment number of the row within its group, and the previous
+    values as ``prefix + v``. Like ``previous_row`` followed by a running sum
+    of the starts, but with a single sort and checkpoint.
+    """
+    group, order, values = list(group), list(order), list(values)
+    keys = _unique(group + order + values)
+    pos = _positioned(df, keys)
+    cols = [c for c in df.columns]
+
+    carried = F.struct(*[F.col(g).alias(f"g{i}") for i, g in enumerate(group)],
+                       *[F.col(v).alias(f"v{i}") for i, v in enumerate(values)])
+    task = Window.partitionBy("_part").orderBy("_pos")
+    tails = pos.groupBy("_part").agg(F.max_by(carried, "_pos").alias("_tail"))
+    tails = tails.select("_part", F.lag("_tail").over(Window.orderBy("_part")).alias("_before"))
+    first_in_task = (F.col("_pos").bitwiseAND(F.lit(_LOW_BITS)) == 0)
+    local = pos.withColumn("_lag", F.lag(carried).over(task)).join(F.broadcast(tails), "_part", "left")
+    local = local.withColumn("_prev", F.when(first_in_task, F.col("_before")).otherwise(F.col("_lag")))
+    same_group = F.col("_prev").isNotNull() & _same(group, "_prev")
+    prev_cols = {v: F.when(same_group, F.col("_prev").getField(f"v{i}")) for i, v in enumerate(values)}
+    marked = local.select("_part", "_pos", *[F.col(c) for c in cols],
+                          *[c.alias(prefix + v) for v, c in prev_cols.items()])
+    prev_named = {v: F.col(prefix + v) for v in values}
+    marked = marked.withColumn("_start", F.coalesce(starts(prev_named), F.lit(False)).cast("long"))
+
+    # Running count of starts: within the task, plus the group's starts in
+    # earlier tasks (a group has at most one row per task in this summary).
+    local_w = (Window.partitionBy("_part", *group).orderBy("_pos")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counted = marked.withColumn("_local", F.sum("_start").over(local_w))
+    gstruct = F.struct(*[F.col(g).alias(f"g{i}") for i, g in enumerate(group)])
+    per_task = (marked.groupBy("_part", gstruct.alias("_g"))
+                      .agg(F.sum("_start").alias("_s"), F.min("_pos").alias("_first")))
+    before_w = Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    per_task = per_task.withColumn("_carry", F.coalesce(F.sum("_s").over(before_w), F.lit(0)))
+    heads = per_task.groupBy("_part").agg(F.min_by(F.struct("_g", "_carry"), "_first").alias("_head"))
+    joined = counted.join(F.broadcast(heads), "_part", "left")
+    continues = F.col("_head").isNotNull() & _same(group, "_head._g")
+    number = F.col("_local") + F.when(continues, F.col("_head._carry")).otherwise(F.lit(0))
+    return joined.select(*[F.col(c) for c in cols], *[F.col(prefix + v) for v in values],
+                         number.alias(name))
+
+
 def row_number_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
                         name: str) -> DataFrame:
     """Add ``name``: 1-based position of the row within ``group`` in ``order``,

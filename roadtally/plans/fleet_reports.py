@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadtally.config import DEFAULT_AUDIT
 from roadtally.functions import text as X
 from roadtally.operators import audit as A
-from roadtally.operators.ordered import previous_row, running_sum
+from roadtally.operators.ordered import segment_numbers
 from roadtally.operators.purchases import distinct_rows, usable_fuel
 from roadtally.operators.trips import latest_uploads
 from roadtally.plans.audit_queries import quarterly_audit_rows
@@ -152,13 +152,13 @@ def trip_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Each vehicle's history cut into continuous odometer chains: a chain
     starts at the vehicle's first trip and at every gap over 1.0."""
     trips = read_table(spark, folder, "trips").select("vehicle_id", *CHAIN_ORDER)
-    prev = previous_row(trips, ["vehicle_id"], CHAIN_ORDER, ["end_odometer"])
-    starts = prev.withColumn("_start", F.when(
-        F.col("prev_end_odometer").isNull()
-        | (F.abs(F.col("start_odometer") - F.col("prev_end_odometer")) > F.lit(1.0)), 1).otherwise(0)
-        .cast("long"))
-    numbered = running_sum(starts.drop("prev_end_odometer"), ["vehicle_id"], CHAIN_ORDER,
-                           "_start", "chain_no")
+
+    def starts(prev):
+        gap = F.abs(F.col("start_odometer") - prev["end_odometer"]) > F.lit(1.0)
+        return prev["end_odometer"].isNull() | gap
+
+    numbered = segment_numbers(trips, ["vehicle_id"], CHAIN_ORDER, ["end_odometer"], starts,
+                               "chain_no")
     order = F.struct(*[F.col(c) for c in CHAIN_ORDER])
     return numbered.groupBy("vehicle_id", F.col("chain_no").cast("int").alias("chain_no")).agg(
         F.min_by(F.col("raw_Date"), order).alias("first_date"),

@@ -73,7 +73,8 @@ def test_ordered_scans_match_windows_for_any_layout(spark, rows, parts):
     order = [F.col("d").asc_nulls_first(), F.col("s").asc_nulls_first(), F.col("e").asc_nulls_first()]
     want_prev = df.withColumn("prev_e", F.lag("e").over(Window.partitionBy("g").orderBy(*order)))
     got_prev = previous_row(df, ["g"], ["d", "s"], ["e"])
-    cols = ["g", "d", "s", "e", "f", "prev_e"]
+    # Rows tied on the whole key may take each other's place, so f is left out.
+    cols = ["g", "d", "s", "e", "prev_e"]
     assert sorted(map(tuple, got_prev.select(cols).collect()), key=repr) == \
         sorted(map(tuple, want_prev.select(cols).collect()), key=repr)
     w = (Window.partitionBy("g").orderBy(*order, F.col("f").asc_nulls_first())
@@ -103,3 +104,24 @@ def test_one_hot_group_spreads_over_tasks(spark):
         assert got.filter(F.col("prev_odo").isNull()).count() == 1
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=ROWS, parts=st.integers(1, 9))
+def test_segment_numbers_match_windows(spark, rows, parts):
+    from roadtally.operators.ordered import segment_numbers
+
+    df = spark.createDataFrame(rows, "g string, d string, s double, e double, f int").repartition(parts)
+    order = [F.col("d").asc_nulls_first(), F.col("s").asc_nulls_first(), F.col("e").asc_nulls_first()]
+    w = Window.partitionBy("g").orderBy(*order)
+    prev = df.withColumn("prev_e", F.lag("e").over(w))
+    start = (F.col("prev_e").isNull() | (F.abs(F.col("s") - F.col("prev_e")) > 1.0)).cast("long")
+    want = prev.withColumn("n", F.sum(start).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+    def starts(p):
+        return p["e"].isNull() | (F.abs(F.col("s") - p["e"]) > F.lit(1.0))
+
+    got = segment_numbers(df, ["g"], ["d", "s"], ["e"], starts, "n")
+    cols = ["g", "d", "s", "e", "prev_e", "n"]
+    assert sorted(map(tuple, got.select(cols).collect()), key=repr) == \
+        sorted(map(tuple, want.select(cols).collect()), key=repr)
