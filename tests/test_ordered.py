@@ -32,7 +32,7 @@ def test_previous_row_equals_window(spark):
     w = Window.partitionBy("g").orderBy(F.col("d").asc_nulls_first(), F.col("s").asc_nulls_first(),
                                         F.col("e").asc_nulls_first())
     want = df.withColumn("prev_e", F.lag("e").over(w))
-    cols = ["g", "d", "s", "e", "f", "prev_e"]
+    cols = ["g", "d", "s", "e", "prev_e"]  # tied rows may swap, so f is left out
     assert sorted(map(tuple, got.select(cols).collect()), key=repr) == \
         sorted(map(tuple, want.select(cols).collect()), key=repr)
 
