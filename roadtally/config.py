@@ -98,6 +98,10 @@ class AuditConfig:
     match: str = "any_date"
     odometer: str = "leg"
     flags: tuple[str, ...] = field(default=ANOMALY_FLAGS)
+    # A (vehicle, jurisdiction) whose day groups pair into more rows than
+    # this is joined in ``hot_salts`` pieces; 0 turns the split off.
+    hot_pairs: int = 1_000_000
+    hot_salts: int = 16
 
     def __post_init__(self):
         if self.match not in ("any_date", "day"):

@@ -32,3 +32,18 @@ def test_audit_queries_match_sql(spark, sf001, query, sql):
 @pytest.mark.parametrize("query,sql", CASES[:8], ids=[c[0].__name__ for c in CASES[:8]])
 def test_audit_queries_match_sql_on_odd_rows(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), odd, sql)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_hot_key_split_gives_the_same_audit(spark, sf001, odd, which):
+    from roadtally.config import AuditConfig
+    from roadtally.operators import audit as A
+    from roadtally.sources.tables import read_table
+    from tests.conftest import spark_rows
+
+    folder = sf001 if which == "sf0.01" else odd
+    trips, fuel = read_table(spark, folder, "trips"), read_table(spark, folder, "purchases")
+    # Every key counts as hot here, so the split path alone builds the audit.
+    split = A.audit_fleet(trips, fuel, AuditConfig(hot_pairs=1, hot_salts=5))
+    plain = A.audit_fleet(trips, fuel, AuditConfig(hot_pairs=0))
+    assert sorted(spark_rows(split), key=repr) == sorted(spark_rows(plain), key=repr)
