@@ -151,3 +151,19 @@ FROM dated_fuel f
 WHERE NOT EXISTS (SELECT 1 FROM dated_legs l WHERE l.vehicle_id = f.vehicle_id
                   AND l.quarter = f.quarter AND l.Jurisdiction = f.Jurisdiction)
 GROUP BY f.vehicle_id, f.quarter, f.Jurisdiction""")
+
+# Each document's distinct images numbered by member name (byte order).
+NUMBER_RECEIPTS_SQL = """
+SELECT source_key, member,
+       CAST(row_number() OVER (PARTITION BY source_key ORDER BY member COLLATE "C") AS BIGINT)
+         AS receipt_index
+FROM (SELECT DISTINCT source_key, member FROM receipt_blocks)"""
+
+# The folder after the first '/', upper-cased, when a key has two or more '/'.
+VEHICLE_FROM_PATH_SQL = """
+SELECT source_key, kind,
+       CASE WHEN length(source_key) - length(replace(source_key, '/', '')) >= 2
+            THEN upper(split_part(source_key, '/', 2)) END AS vehicle_id
+FROM (SELECT DISTINCT source_key, 'log' AS kind FROM log_rows
+      UNION ALL
+      SELECT DISTINCT source_key, 'receipt' AS kind FROM receipt_blocks)"""

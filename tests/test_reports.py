@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadtally.plans import audit_sql, fleet_reports as FR, receipt_queries as RQ, report_sql as S
+from roadtally.plans import log_queries as LQ
 from tests.conftest import assert_same_rows, duck_rows
 
 CASES = [
@@ -23,6 +24,8 @@ CASES = [
     (RQ.validate_purchases, S.VALIDATE_PURCHASES_SQL),
     (RQ.duplicate_receipts, S.DUPLICATE_RECEIPTS_SQL),
     (RQ.fuel_unit_prices, S.FUEL_UNIT_PRICES_SQL),
+    (RQ.number_receipts, S.NUMBER_RECEIPTS_SQL),
+    (LQ.vehicle_from_path, S.VEHICLE_FROM_PATH_SQL),
 ]
 
 
