@@ -1,0 +1 @@
+"""Column expressions for reading free text: dates, numbers, places, replies, paths."""

@@ -1,0 +1,2 @@
+"""DataFrame operators: the audit, balanced ordered scans, trips, receipts, purchases,
+model calls and notifications."""

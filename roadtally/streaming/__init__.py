@@ -1,0 +1 @@
+"""Structured Streaming ingest of logs, receipts and upload notifications."""
