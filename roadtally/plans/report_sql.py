@@ -167,3 +167,28 @@ SELECT source_key, kind,
 FROM (SELECT DISTINCT source_key, 'log' AS kind FROM log_rows
       UNION ALL
       SELECT DISTINCT source_key, 'receipt' AS kind FROM receipt_blocks)"""
+
+
+def _reading(col: str) -> str:
+    """A cell as a number: empty is 0.0, a plain decimal its value, else null."""
+    t = f"trim({col})"
+    return (f"CASE WHEN {col} IS NULL OR {t} = '' THEN 0.0 "
+            f"WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') "
+            f"THEN CAST({t} AS DOUBLE) END")
+
+
+# Endpoints, numeric readings and the names of unreadable cells of every log row.
+CLEAN_TRIP_FIELDS_SQL = f"""
+SELECT source_key, row_index, arrived_at,
+       CASE WHEN raw_Origin IS NULL OR raw_Origin = '' THEN 'Unknown' ELSE raw_Origin END AS origin,
+       CASE WHEN raw_Destination IS NULL OR raw_Destination = '' THEN 'Unknown'
+            ELSE raw_Destination END AS destination,
+       {_reading("raw_Distance_km")} AS Distance_km,
+       {_reading("raw_Odometer_Start")} AS start_odometer,
+       {_reading("raw_Odometer_End")} AS end_odometer,
+       nullif(concat_ws(',',
+         CASE WHEN ({_reading("raw_Distance_km")}) IS NULL THEN 'raw_Distance_km' END,
+         CASE WHEN ({_reading("raw_Odometer_Start")}) IS NULL THEN 'raw_Odometer_Start' END,
+         CASE WHEN ({_reading("raw_Odometer_End")}) IS NULL THEN 'raw_Odometer_End' END), '')
+         AS ingest_error
+FROM log_rows"""

@@ -26,6 +26,7 @@ CASES = [
     (RQ.fuel_unit_prices, S.FUEL_UNIT_PRICES_SQL),
     (RQ.number_receipts, S.NUMBER_RECEIPTS_SQL),
     (LQ.vehicle_from_path, S.VEHICLE_FROM_PATH_SQL),
+    (LQ.clean_trip_fields, S.CLEAN_TRIP_FIELDS_SQL),
 ]
 
 
