@@ -192,3 +192,36 @@ SELECT source_key, row_index, arrived_at,
          CASE WHEN ({_reading("raw_Odometer_End")}) IS NULL THEN 'raw_Odometer_End' END), '')
          AS ingest_error
 FROM log_rows"""
+
+
+_YMD = "([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?"
+_SLASH = "([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
+_DAY_MON = "([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})"
+_MONTHS = "['JAN','FEB','MAR','APR','MAY','JUN','JUL','AUG','SEP','OCT','NOV','DEC']"
+
+
+def _part(pattern: str, group: int) -> str:
+    return f"CAST(regexp_extract(s, '^{pattern}$', {group}) AS INTEGER)"
+
+
+# Every log row's date cell as an ISO trip date, by the first form giving a real day.
+PARSE_LOG_DATES_SQL = f"""
+WITH t AS (
+  SELECT source_key, row_index, arrived_at, raw_Date,
+         regexp_replace(raw_Date, '^\\s+|\\s+$', '', 'g') AS s
+  FROM log_rows
+)
+SELECT source_key, row_index, arrived_at, raw_Date, strftime(coalesce(
+  CASE WHEN regexp_full_match(s, '{_YMD}')
+       THEN try(make_date({_part(_YMD, 1)}, {_part(_YMD, 2)}, {_part(_YMD, 3)})) END,
+  CASE WHEN regexp_full_match(s, '{_SLASH}')
+       THEN try(make_date({_part(_SLASH, 3)}, {_part(_SLASH, 1)}, {_part(_SLASH, 2)})) END,
+  CASE WHEN regexp_full_match(s, '{_SLASH}')
+       THEN try(make_date({_part(_SLASH, 3)}, {_part(_SLASH, 2)}, {_part(_SLASH, 1)})) END,
+  CASE WHEN regexp_full_match(s, '{_DAY_MON}')
+       THEN try(make_date({_part(_DAY_MON, 3)},
+                          list_position({_MONTHS}, upper(regexp_extract(s, '^{_DAY_MON}$', 2))),
+                          {_part(_DAY_MON, 1)})) END,
+  CASE WHEN regexp_full_match(s, '[0-9]{{1,7}}') AND CAST(s AS INTEGER) BETWEEN 1 AND 2958465
+       THEN DATE '1899-12-30' + CAST(s AS INTEGER) END), '%Y-%m-%d') AS log_date
+FROM t"""

@@ -27,6 +27,7 @@ CASES = [
     (RQ.number_receipts, S.NUMBER_RECEIPTS_SQL),
     (LQ.vehicle_from_path, S.VEHICLE_FROM_PATH_SQL),
     (LQ.clean_trip_fields, S.CLEAN_TRIP_FIELDS_SQL),
+    (LQ.parse_log_dates, S.PARSE_LOG_DATES_SQL),
 ]
 
 
