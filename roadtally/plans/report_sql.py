@@ -204,24 +204,49 @@ def _part(pattern: str, group: int) -> str:
     return f"CAST(regexp_extract(s, '^{pattern}$', {group}) AS INTEGER)"
 
 
-# Every log row's date cell as an ISO trip date, by the first form giving a real day.
+def _log_date(s: str = "s") -> str:
+    """ISO date of the trimmed date cell ``s``: the first form giving a real day."""
+    def part(pattern: str, group: int) -> str:
+        return f"CAST(regexp_extract({s}, '^{pattern}$', {group}) AS INTEGER)"
+    return f"""strftime(coalesce(
+  CASE WHEN regexp_full_match({s}, '{_YMD}')
+       THEN try(make_date({part(_YMD, 1)}, {part(_YMD, 2)}, {part(_YMD, 3)})) END,
+  CASE WHEN regexp_full_match({s}, '{_SLASH}')
+       THEN try(make_date({part(_SLASH, 3)}, {part(_SLASH, 1)}, {part(_SLASH, 2)})) END,
+  CASE WHEN regexp_full_match({s}, '{_SLASH}')
+       THEN try(make_date({part(_SLASH, 3)}, {part(_SLASH, 2)}, {part(_SLASH, 1)})) END,
+  CASE WHEN regexp_full_match({s}, '{_DAY_MON}')
+       THEN try(make_date({part(_DAY_MON, 3)},
+                          list_position({_MONTHS}, upper(regexp_extract({s}, '^{_DAY_MON}$', 2))),
+                          {part(_DAY_MON, 1)})) END,
+  CASE WHEN regexp_full_match({s}, '[0-9]{{1,7}}') AND CAST({s} AS INTEGER) BETWEEN 1 AND 2958465
+       THEN DATE '1899-12-30' + CAST({s} AS INTEGER) END), '%Y-%m-%d')"""
+
+
+_TRIMMED_DATE = "regexp_replace(raw_Date, '^\\s+|\\s+$', '', 'g')"
+
+# Every log row's date cell as an ISO trip date.
 PARSE_LOG_DATES_SQL = f"""
-WITH t AS (
-  SELECT source_key, row_index, arrived_at, raw_Date,
-         regexp_replace(raw_Date, '^\\s+|\\s+$', '', 'g') AS s
-  FROM log_rows
-)
-SELECT source_key, row_index, arrived_at, raw_Date, strftime(coalesce(
-  CASE WHEN regexp_full_match(s, '{_YMD}')
-       THEN try(make_date({_part(_YMD, 1)}, {_part(_YMD, 2)}, {_part(_YMD, 3)})) END,
-  CASE WHEN regexp_full_match(s, '{_SLASH}')
-       THEN try(make_date({_part(_SLASH, 3)}, {_part(_SLASH, 1)}, {_part(_SLASH, 2)})) END,
-  CASE WHEN regexp_full_match(s, '{_SLASH}')
-       THEN try(make_date({_part(_SLASH, 3)}, {_part(_SLASH, 2)}, {_part(_SLASH, 1)})) END,
-  CASE WHEN regexp_full_match(s, '{_DAY_MON}')
-       THEN try(make_date({_part(_DAY_MON, 3)},
-                          list_position({_MONTHS}, upper(regexp_extract(s, '^{_DAY_MON}$', 2))),
-                          {_part(_DAY_MON, 1)})) END,
-  CASE WHEN regexp_full_match(s, '[0-9]{{1,7}}') AND CAST(s AS INTEGER) BETWEEN 1 AND 2958465
-       THEN DATE '1899-12-30' + CAST(s AS INTEGER) END), '%Y-%m-%d') AS log_date
+WITH t AS (SELECT source_key, row_index, arrived_at, raw_Date, {_TRIMMED_DATE} AS s FROM log_rows)
+SELECT source_key, row_index, arrived_at, raw_Date, {_log_date()} AS log_date
 FROM t"""
+
+# Rows of each workbook's latest upload whose date or numeric cells cannot be read.
+VALIDATE_LOG_ROWS_SQL = f"""
+WITH latest AS (
+  SELECT DISTINCT l.* FROM log_rows l
+  JOIN (SELECT source_key, max(arrived_at) AS m FROM log_rows GROUP BY source_key) x
+    ON l.source_key = x.source_key AND l.arrived_at = x.m
+), t AS (
+  SELECT *, {_TRIMMED_DATE} AS s FROM latest
+), checked AS (
+  SELECT source_key, row_index, arrived_at,
+         list_filter([
+           CASE WHEN coalesce(s, '') <> '' AND ({_log_date()}) IS NULL THEN 'raw_Date' END,
+           CASE WHEN ({_reading("raw_Distance_km")}) IS NULL THEN 'raw_Distance_km' END,
+           CASE WHEN ({_reading("raw_Odometer_Start")}) IS NULL THEN 'raw_Odometer_Start' END,
+           CASE WHEN ({_reading("raw_Odometer_End")}) IS NULL THEN 'raw_Odometer_End' END],
+           lambda x: x IS NOT NULL) AS issues
+  FROM t
+)
+SELECT * FROM checked WHERE len(issues) > 0"""

@@ -28,6 +28,7 @@ CASES = [
     (LQ.vehicle_from_path, S.VEHICLE_FROM_PATH_SQL),
     (LQ.clean_trip_fields, S.CLEAN_TRIP_FIELDS_SQL),
     (LQ.parse_log_dates, S.PARSE_LOG_DATES_SQL),
+    (LQ.validate_log_rows, S.VALIDATE_LOG_ROWS_SQL),
 ]
 
 
