@@ -250,3 +250,28 @@ WITH latest AS (
   FROM t
 )
 SELECT * FROM checked WHERE len(issues) > 0"""
+
+# Workbooks that arrived after the filing deadline (last day of the month after
+# the quarter) of their latest trip's quarter.
+LATE_LOG_FILES_SQL = f"""
+WITH latest AS (
+  SELECT DISTINCT l.* FROM log_rows l
+  JOIN (SELECT source_key, max(arrived_at) AS m FROM log_rows GROUP BY source_key) x
+    ON l.source_key = x.source_key AND l.arrived_at = x.m
+), dated AS (
+  SELECT source_key, arrived_at, CAST(({_log_date(_TRIMMED_DATE)}) AS DATE) AS d FROM latest
+), per_file AS (
+  SELECT source_key, max(arrived_at) AS arrived_at, max(d) AS latest
+  FROM dated GROUP BY source_key HAVING max(d) IS NOT NULL
+), deadlines AS (
+  SELECT *, last_day(date_trunc('quarter', latest) + INTERVAL 3 MONTH) AS deadline FROM per_file
+)
+SELECT source_key,
+       CASE WHEN length(source_key) - length(replace(source_key, '/', '')) >= 2
+            THEN upper(split_part(source_key, '/', 2)) END AS vehicle_id,
+       arrived_at, strftime(latest, '%Y-%m-%d') AS latest_trip_date,
+       CAST(year(latest) AS VARCHAR) || 'Q' || CAST(quarter(latest) AS VARCHAR) AS quarter,
+       strftime(deadline, '%Y-%m-%d') AS deadline,
+       CAST(date_diff('day', deadline, CAST(arrived_at AS DATE)) AS INTEGER) AS days_late
+FROM deadlines
+WHERE CAST(arrived_at AS DATE) > deadline"""

@@ -29,6 +29,7 @@ CASES = [
     (LQ.clean_trip_fields, S.CLEAN_TRIP_FIELDS_SQL),
     (LQ.parse_log_dates, S.PARSE_LOG_DATES_SQL),
     (LQ.validate_log_rows, S.VALIDATE_LOG_ROWS_SQL),
+    (LQ.late_log_files, S.LATE_LOG_FILES_SQL),
 ]
 
 
