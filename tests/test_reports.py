@@ -85,3 +85,12 @@ def test_run_date_slice_is_one_run(spark, sf001):
 def test_quarterly_audit_reads_only_the_quarter(spark, sf001):
     dates = FR.quarterly_audit(spark, sf001).select(F.min("log_date"), F.max("log_date")).first()
     assert dates[0] >= "2024-01-01" and dates[1] <= "2024-03-31"
+
+
+def test_late_log_files_where_some_are_late(spark):
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.1")
+    assert_same_rows(LQ.late_log_files(spark, folder), folder, S.LATE_LOG_FILES_SQL)
