@@ -275,3 +275,89 @@ SELECT source_key,
        CAST(date_diff('day', deadline, CAST(arrived_at AS DATE)) AS INTEGER) AS days_late
 FROM deadlines
 WHERE CAST(arrived_at AS DATE) > deadline"""
+
+
+def _place(col: str) -> tuple[str, str]:
+    """(city, province) SQL for a free-text trip place, from the ordered
+    province codes and gazetteer of ``roadtally.config``."""
+    from roadtally.config import GAZETTEER, TRIP_PLACE_CODES
+
+    t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    code = "CASE " + " ".join(
+        f"WHEN regexp_matches({t}, '(?i)\\b{c}\\b') THEN '{c}'" for c in TRIP_PLACE_CODES) + " END"
+    city_pos = "CASE " + " ".join(
+        f"WHEN contains(lower({t}), '{c.lower()}') THEN {i}" for i, (c, _) in enumerate(GAZETTEER)) + " END"
+    cities = "[" + ", ".join(f"'{c}'" for c, _ in GAZETTEER) + "]"
+    provinces = "[" + ", ".join(f"'{p}'" for _, p in GAZETTEER) + "]"
+    head = f"regexp_replace(split_part({t}, ',', 1), '^\\s+|\\s+$', '', 'g')"
+    empty = f"({col} IS NULL OR {col} = '')"
+    city = (f"CASE WHEN {empty} THEN 'Unknown' WHEN ({code}) IS NOT NULL THEN {head} "
+            f"WHEN ({city_pos}) IS NOT NULL THEN {cities}[({city_pos}) + 1] ELSE {t} END")
+    province = (f"CASE WHEN {empty} THEN 'Unknown' WHEN ({code}) IS NOT NULL THEN {code} "
+                f"WHEN ({city_pos}) IS NOT NULL THEN {provinces}[({city_pos}) + 1] ELSE 'Unknown' END")
+    return city, province
+
+
+_OC, _OP = _place("raw_Origin")
+_DC, _DP = _place("raw_Destination")
+
+# City and province of both ends of every log row.
+RESOLVE_TRIP_PLACES_SQL = f"""
+SELECT source_key, row_index, arrived_at, {_OC} AS origin_city, {_OP} AS origin_jurisdiction,
+       {_DC} AS destination_city, {_DP} AS destination_jurisdiction
+FROM log_rows"""
+
+_PLACES = f"""
+places AS (
+  SELECT *, {_OC} AS origin_city, {_OP} AS origin_jurisdiction,
+         {_DC} AS destination_city, {_DP} AS destination_jurisdiction
+  FROM log_rows
+)"""
+
+# Distinct routes needing a model call (not both ends in one known province).
+DISTINCT_ROUTE_REQUESTS_SQL = "WITH" + _PLACES + """
+SELECT origin_city, origin_jurisdiction, destination_city, destination_jurisdiction,
+       CAST(count(*) AS BIGINT) AS log_rows, CAST(count(DISTINCT source_key) AS BIGINT) AS files
+FROM places
+WHERE NOT (origin_jurisdiction = destination_jurisdiction AND origin_jurisdiction <> 'Unknown')
+GROUP BY origin_city, origin_jurisdiction, destination_city, destination_jurisdiction"""
+
+_UNRESOLVED = """
+ends AS (
+  SELECT source_key, raw_Origin AS text, origin_jurisdiction AS province FROM places
+  UNION ALL
+  SELECT source_key, raw_Destination, destination_jurisdiction FROM places
+),
+unresolved AS (
+  SELECT source_key,
+         coalesce(regexp_replace(lower(regexp_replace(text, '^\\s+|\\s+$', '', 'g')), '\\s+', ' ', 'g'), '')
+           AS place
+  FROM ends WHERE province = 'Unknown'
+)"""
+
+# Place texts resolving to no province, with occurrences and files.
+UNRESOLVED_PLACES_SQL = "WITH" + _PLACES + "," + _UNRESOLVED + """
+SELECT place, CAST(count(*) AS BIGINT) AS occurrences, CAST(count(DISTINCT source_key) AS BIGINT) AS files
+FROM unresolved GROUP BY place"""
+
+
+def _nearest_city() -> str:
+    from roadtally.config import GAZETTEER
+
+    rows = ", ".join(f"({i}, '{c}', '{p}')" for i, (c, p) in enumerate(GAZETTEER))
+    return f"gazetteer(pos, city, province) AS (VALUES {rows})"
+
+
+# For unresolved place texts, the closest gazetteer city when 1 or 2 edits away.
+RESOLVE_PLACE_TYPOS_SQL = "WITH" + _PLACES + "," + _UNRESOLVED + ",\n" + _nearest_city() + """,
+scored AS (
+  SELECT u.place, g.city, g.province, levenshtein(u.place, lower(g.city)) AS distance, g.pos
+  FROM (SELECT DISTINCT place FROM unresolved) u, gazetteer g
+),
+best AS (
+  SELECT place, arg_min(city, (distance, pos)) AS city, arg_min(province, (distance, pos)) AS province,
+         min(distance) AS distance
+  FROM scored GROUP BY place
+)
+SELECT place, city, province, CAST(distance AS INTEGER) AS distance
+FROM best WHERE distance BETWEEN 1 AND 2"""

@@ -30,6 +30,10 @@ CASES = [
     (LQ.parse_log_dates, S.PARSE_LOG_DATES_SQL),
     (LQ.validate_log_rows, S.VALIDATE_LOG_ROWS_SQL),
     (LQ.late_log_files, S.LATE_LOG_FILES_SQL),
+    (LQ.resolve_trip_places, S.RESOLVE_TRIP_PLACES_SQL),
+    (LQ.distinct_route_requests, S.DISTINCT_ROUTE_REQUESTS_SQL),
+    (LQ.unresolved_places, S.UNRESOLVED_PLACES_SQL),
+    (LQ.resolve_place_typos, S.RESOLVE_PLACE_TYPOS_SQL),
 ]
 
 
