@@ -361,3 +361,12 @@ best AS (
 )
 SELECT place, city, province, CAST(distance AS INTEGER) AS distance
 FROM best WHERE distance BETWEEN 1 AND 2"""
+
+# Route splits without a model, and whether a model call is needed.
+FALLBACK_ROUTE_SPLITS_SQL = f"""
+SELECT source_key, row_index, arrived_at,
+       CASE WHEN op = dp AND op <> 'Unknown' THEN map([op], [CAST(100.0 AS DOUBLE)])
+            WHEN op = dp THEN map([op], [CAST(50.0 AS DOUBLE)])
+            ELSE map([op, dp], [CAST(50.0 AS DOUBLE), CAST(50.0 AS DOUBLE)]) END AS split,
+       NOT (op = dp AND op <> 'Unknown') AS needs_model
+FROM (SELECT *, {_OP} AS op, {_DP} AS dp FROM log_rows)"""

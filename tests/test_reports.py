@@ -34,6 +34,7 @@ CASES = [
     (LQ.distinct_route_requests, S.DISTINCT_ROUTE_REQUESTS_SQL),
     (LQ.unresolved_places, S.UNRESOLVED_PLACES_SQL),
     (LQ.resolve_place_typos, S.RESOLVE_PLACE_TYPOS_SQL),
+    (LQ.fallback_route_splits, S.FALLBACK_ROUTE_SPLITS_SQL),
 ]
 
 
