@@ -67,8 +67,11 @@ def daily_fuel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vehicle_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """One line per audited vehicle: its verdict and the anomaly kinds shown."""
-    return A.vehicle_flags(audit_fleet(spark, folder))
+    """One line per audited vehicle: its verdict and the anomaly kinds shown.
+
+    Aggregated from the flagged rows directly: the verdict is the OR of the
+    kinds, so the per-row verdict join is not needed here."""
+    return A.vehicle_flags(A.flagged_rows(*_inputs(spark, folder)))
 
 
 def flagged_audit_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +86,7 @@ def clean_audit_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and vehicles per anomaly kind, and the number of failing vehicles."""
-    return A.anomaly_summary(audit_fleet(spark, folder))
+    return A.anomaly_summary(A.flagged_rows(*_inputs(spark, folder)))
 
 
 def quarter_bounds(quarter: str) -> tuple[str, str]:
