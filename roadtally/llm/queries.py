@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.llm.near_duplicates import near_duplicates
+from roadtally.llm.quality_rules import judge_quality
 from roadtally.llm.repeated_passages import remove_repeated_passages
 
 
@@ -26,3 +27,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that a 50-word passage of an earlier one covers, and a digest of the rest."""
     kept = remove_repeated_passages(_documents(spark, folder))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document's text, and whether the quality rules keep it."""
+    judged = judge_quality(_documents(spark, folder).select("doc_id", "text"))
+    base_failed = F.exists("failed", lambda name: name.isin("too_short", "repeats_itself"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         base_failed.alias("base_failed"), "kept", "failed")
