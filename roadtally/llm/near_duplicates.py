@@ -145,3 +145,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     component = F.coalesce("component", "id")
     return found.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
                         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column: str = "doc_id",
+                            text_column: str = "text") -> DataFrame:
+    """``docs`` with one document left of each group of near_duplicates, with all columns."""
+    dropped = near_duplicates(docs, shingle, percent, id_column, text_column).where("not kept").select(id_column)
+    return docs.join(dropped, id_column, "left_anti").select(*docs.columns)

@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtally.llm.decontamination import benchmark_leaks
 from roadtally.llm.near_duplicates import near_duplicates
 from roadtally.llm.quality_rules import judge_quality
 from roadtally.llm.repeated_passages import remove_repeated_passages
+from roadtally.llm.secrets import secret_spans
+from roadtally.llm.source_mix import mix_sources
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +38,32 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     base_failed = F.exists("failed", lambda name: name.isin("too_short", "repeats_itself"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          base_failed.alias("base_failed"), "kept", "failed")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, and how many of them look live or are copied examples."""
+    found = secret_spans(_documents(spark, folder))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(test):
+        return F.size(F.filter("secrets", test)).cast("long")
+
+    def of_kind(kind):
+        return count(lambda s: s["kind"] == kind).alias(f"n_{kind}")
+
+    patterned = F.filter("secrets", lambda s: s["kind"] != "opaque")
+    return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"),
+                        F.sha2(listed(patterned), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+                        count(lambda s: s["live"]).alias("n_live"), count(lambda s: ~s["live"]).alias("n_copied"))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which items of ``benchmark.parquet``, word for word or nearly so."""
+    return benchmark_leaks(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def evenly_mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents mixed so that every source gives an equal share of the text."""
+    return mix_sources(_documents(spark, folder))
