@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.llm.words import Words, chunks, find_words, mix, seeds, word_hashes
+from roadtally.llm.words import chunks, find_words, lower_case, mix, seeds, word_hashes
 from roadtally.session import ship_package
 
 WINDOW_SIZES = (5, 10, 20, 40)   # words; an item uses the largest size up to half of its own
@@ -87,8 +87,8 @@ class ItemIndex:
     """Benchmark items by the keys of their windows."""
 
     def __init__(self, items: pa.Array, similarity: float):
-        words = find_words(items)
-        hashes = _folded_hashes(words)
+        words = lower_case(find_words(items))
+        hashes = word_hashes(words)
         self.items = [hashes[a:b] for a, b in zip(words.first, words.first[1:])]
         self.similarity = similarity
         self.sizes = tuple(s for s in WINDOW_SIZES if any(_window_size(len(i)) == s for i in self.items))
@@ -104,10 +104,10 @@ class ItemIndex:
 
     def leaks(self, texts: pa.Array) -> list[Leak]:
         """The items that each text holds, with the fewest edits seen."""
-        words = find_words(texts)
+        words = lower_case(find_words(texts))
         if not len(words.start) or not self.sizes:
             return []
-        hashes = _folded_hashes(words)
+        hashes = word_hashes(words)
         place = np.arange(len(hashes)) - np.repeat(words.first[:-1], np.diff(words.first))
         starts = np.flatnonzero(place % STRIDE == 0)
         keys = self.entries[0]
@@ -145,11 +145,6 @@ def _window_size(words: int) -> int:
     return max((s for s in WINDOW_SIZES if s <= max(words / 2, min(words, WINDOW_SIZES[0]))), default=0)
 
 
-def _folded_hashes(words: Words) -> np.ndarray:
-    data = words.data
-    return word_hashes(words._replace(data=np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)))
-
-
 def _blocks(benchmark: DataFrame, item_column: str, text_column: str) -> Iterator[pa.Table]:
     """The items in blocks of bounded size: their ids and texts."""
     items = benchmark.select(F.col(item_column).alias("item"), F.col(text_column).alias("text")).where("text is not null")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.llm.components import connected_components
-from roadtally.llm.words import chunks, find_words, run_hashes, seeds, word_hashes
+from roadtally.llm.words import chunks, find_words, lower_case, run_hashes, seeds, word_hashes
 from roadtally.session import checkpoint_root, ship_package
 
 TREES = 16          # sorted orders
@@ -33,9 +33,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
     A text of fewer words has one run, the whole of it; one without words has none.
     """
-    words = find_words(texts)
-    data = words.data
-    words = words._replace(data=np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8))
+    words = lower_case(find_words(texts))
     hashes = word_hashes(words)
     runs = run_hashes(hashes, size)
     for low, high in zip(words.first, words.first[1:]):

@@ -6,15 +6,21 @@ Each takes (spark, folder) and reads the whole of ``documents.parquet`` there
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.llm.decontamination import benchmark_leaks
+from roadtally.llm.languages import held_out, identify_languages, language_profiles
+from roadtally.llm.licenses import license_notices
 from roadtally.llm.near_duplicates import near_duplicates
 from roadtally.llm.quality_rules import judge_quality
 from roadtally.llm.repeated_passages import remove_repeated_passages
 from roadtally.llm.secrets import secret_spans
 from roadtally.llm.source_mix import mix_sources
+from roadtally.llm.surrogates import replace_personal_data
+from roadtally.llm.toxicity import learn, score_toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +73,34 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def evenly_mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents mixed so that every source gives an equal share of the text."""
     return mix_sources(_documents(spark, folder))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language by letter-group profiles; a third of the documents is held out from learning."""
+    docs = _documents(spark, folder)
+    profiles = language_profiles(docs.where(~held_out("doc_id")))
+    return identify_languages(docs, profiles).select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learned from ``labels.parquet``; a third of the documents is held out from learning."""
+    docs = _documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out("doc_id"))
+    scores = score_toxicity(docs, learn(docs, labels))
+    return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in all documents."""
+    return license_notices(_documents(spark, folder))
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced.
+
+    The key comes from the setting ``spark.roadtally.surrogate.key``. Without
+    one a key is drawn for this run, so surrogates then differ between runs.
+    """
+    key = spark.conf.get("spark.roadtally.surrogate.key", None)
+    return replace_personal_data(_documents(spark, folder), key.encode() if key else os.urandom(32))

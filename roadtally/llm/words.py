@@ -62,14 +62,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def find_words(column: pa.Array) -> Words:
-    """The words of every text of a string column."""
-    return words_between(*text_bytes(column))
+def find_words(column: pa.Array, in_word: np.ndarray = IN_WORD) -> Words:
+    """The words of every text of a string column; ``in_word`` tells which bytes belong to words."""
+    return words_between(*text_bytes(column), in_word)
 
 
-def words_between(data: np.ndarray, offsets: np.ndarray) -> Words:
+def words_between(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_WORD) -> Words:
     """The words of texts that lie one after another, each from its offset to the next one."""
-    inside = IN_WORD[data]
+    inside = in_word[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     ends = inside.copy()
@@ -81,6 +81,12 @@ def words_between(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets))
 
 
+def lower_case(words: Words) -> Words:
+    """The same words with the letters A-Z in lower case."""
+    data = words.data
+    return words._replace(data=np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every input bit affects every output bit."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
