@@ -47,6 +47,8 @@ def _form(text: Column, pattern: str, year: int, month: int | Column, day: int,
 
 
 YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+# The same without fractions of a second, which receipts don't print.
+YMD_RECEIPT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
 SLASH_4 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 SLASH_2 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
 DAY_MON_YEAR = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$"
@@ -87,7 +89,7 @@ def parse_purchase_date(col: Column) -> Column:
     """
     t = strip(col)
     return F.coalesce(
-        _form(t, YMD, 1, 2, 3),
+        _form(t, YMD_RECEIPT, 1, 2, 3),
         _form(t, SLASH_4, 3, 1, 2),
         _form(t, SLASH_2, 3, 1, 2, century="20"),
         _form(t, MON_DAY_YEAR, 3, _month_number(F.regexp_extract(t, MON_DAY_YEAR, 1)), 2),
@@ -119,7 +121,7 @@ def plain_decimal(col: Column) -> Column:
     """A cell read as a number: empty or null is 0.0, a plain decimal (sign,
     digits, at most one point) its value, anything else null."""
     t = F.trim(col)
-    ok = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
+    ok = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z")
     return (F.when(col.isNull() | (t == ""), F.lit(0.0))
              .when(ok, t.try_cast("double")))
 
@@ -248,7 +250,7 @@ def parse_split(col: Column) -> Column:
     candidate = json_object_on_one_line(col)
     # One JSON value and nothing after it: the parser below would stop early.
     single = F.json_array_length(F.concat(F.lit("["), candidate, F.lit("]"))) == 1
-    parsed = last_key_wins(F.from_json(candidate, SPLIT_TYPE, {"allowSingleQuotes": "false"}))
+    parsed = last_key_wins(F.from_json(candidate, SPLIT_TYPE, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}))
     usable = ((candidate != "") & F.coalesce(single, F.lit(False)) & (F.size(parsed) > 0)
               & F.forall(F.map_values(parsed), lambda v: v.isNotNull()))
     return F.when(usable, parsed)

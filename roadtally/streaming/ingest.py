@@ -172,25 +172,20 @@ def read_daily_totals(spark: SparkSession, totals: str) -> DataFrame:
 
 
 def notification_stream(notifications: DataFrame, records: str, checkpoint: str,
-                        redelivery_window: str = "1 day", available_now: bool = False,
-                        interval: str | None = None) -> StreamingQuery:
+                        available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Record upload notifications as they arrive.
 
-    Redeliveries within ``redelivery_window`` of the first delivery are
-    dropped by the stream's own deduplication state (bounded by the
-    watermark); every record of the remaining notifications is appended to
-    ``records`` in a folder of its batch, which a replay overwrites. Any later
-    redelivery is still counted once by ``current_file_list``.
+    Every record is appended to ``records`` in a folder of its batch, which a
+    replay overwrites. A notification may be any amount late. One that is
+    delivered again is recorded again and counted once by ``current_file_list``.
     """
-    deduped = (notifications.withWatermark("received_at", redelivery_window)
-                            .dropDuplicatesWithinWatermark(["notification_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = notification_records(batch).withColumn("batch_id", F.lit(batch_id))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(records))
 
-    return _start(deduped, handle, checkpoint, available_now, interval)
+    return _start(notifications, handle, checkpoint, available_now, interval)
 
 
 RECORD_SCHEMA = ("notification_id string, eventName string, eventTime timestamp, bucket string, "
@@ -208,9 +203,10 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, cont
 def upload_stream(spark: SparkSession, folder: str, pattern: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of uploaded files under ``folder`` (all depths) matching
-    ``pattern``: path, modificationTime, length, content."""
+    ``pattern``: path, modificationTime, length, content. Files count however
+    old their timestamps are."""
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-                   .option("pathGlobFilter", pattern).option("recursiveFileLookup", "true"))
+                   .option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)
@@ -227,14 +223,14 @@ def ingest_workbook_stream(spark: SparkSession, folder: str, dest: str, checkpoi
     re-ingested with the batch job ``ingest_log_workbooks``."""
     from roadtally.operators.inference import repair_log_rows
     from roadtally.sources.files import relative_key
-    from roadtally.sources.workbooks import cells_of_files, rows_of_cells
+    from roadtally.sources.workbooks import rows_of_files, rows_with_columns
 
     stream = upload_stream(spark, folder, "*.xlsx", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = batch.select(relative_key(spark, folder).alias("source_key"), "content",
                              F.col("modificationTime").alias("arrived_at")).checkpoint(eager=True)
-        rows = rows_of_cells(cells_of_files(files))
+        rows = rows_with_columns(rows_of_files(files).checkpoint(eager=True))
         rows = rows.join(files.select("source_key", "arrived_at"), "source_key", "left")
         rows = repair_log_rows(rows, repair_model)
         sinks.write_by_source(build_trips(rows, route_model=route_model, as_of=as_of), dest)

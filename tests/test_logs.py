@@ -9,8 +9,11 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from roadtally.config import GAZETTEER, TRIP_PLACE_CODES
+from roadtally.config import GAZETTEER
+from roadtally.functions.text import parse_split as split_of
+from roadtally.functions.text import plain_decimal, resolve_place
 from roadtally.plans import log_queries as L
 
 MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
@@ -54,17 +57,36 @@ def decimal(text):
     return None
 
 
-def place(text):
-    if text is None or text == "":
-        return ("Unknown", "Unknown")
-    t = text.strip()
-    for code in TRIP_PLACE_CODES:
-        if re.search(rf"\b{code}\b", t, re.IGNORECASE):
-            return (t.split(",")[0].strip(), code)
-    for city, province in GAZETTEER:
-        if city.lower() in t.lower():
-            return (city, province)
-    return (t, "Unknown")
+# Places with the city and province that they resolve to, worked out by hand.
+PLACES = [
+    ("Barrie, ON", "Barrie", "ON"),
+    ("  regina, sk  ", "regina", "SK"),
+    ("BRANDON YARD", "Brandon", "MB"),
+    ("Depot on Main", "Depot on Main", "ON"),
+    ("QC border, AB", "QC border", "AB"),
+    ("St. John's, NL", "St. John's, NL", "Unknown"),
+    ("Nowhere", "Nowhere", "Unknown"),
+    ("", "Unknown", "Unknown"),
+    (None, "Unknown", "Unknown"),
+]
+
+
+def resolved(spark, texts):
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", F.coalesce(F.when(F.col("t") != "", F.col("t")), F.lit("Unknown")).alias("place"))
+    return {r["t"]: (r["p"]["city"], r["p"]["province"])
+            for r in rows.select("t", resolve_place(F.col("place")).alias("p")).collect()}
+
+
+def test_places_worked_out_by_hand(spark):
+    assert resolved(spark, [t for t, _, _ in PLACES]) == {t: (city, province) for t, city, province in PLACES}
+
+
+@pytest.fixture(scope="module")
+def place(spark, folder):
+    """The city and province of any place text in the log rows; the rules have their own test above."""
+    texts = {r[c] for r in rows_of(folder, "log_rows") for c in ("raw_Origin", "raw_Destination")}
+    return resolved(spark, texts).__getitem__
 
 
 def fallback(o, d):
@@ -105,7 +127,7 @@ def key(r):
     return (r["source_key"], r["row_index"])
 
 
-def test_dates_fields_places(spark, folder):
+def test_dates_fields_places(spark, folder, place):
     logs = rows_of(folder, "log_rows")
     want_dates = sorted(((r["source_key"], r["row_index"], r["raw_Date"], log_date(r["raw_Date"]))
                          for r in logs), key=repr)
@@ -133,7 +155,7 @@ def test_dates_fields_places(spark, folder):
     assert got_places == want_places
 
 
-def test_replies_and_splits(spark, folder):
+def test_replies_and_splits(spark, folder, place):
     replies = rows_of(folder, "route_replies")
     got = {(r.source_key, r.row_index, r.requested_at.replace(tzinfo=None)):
            (dict(r.split) if r.split is not None else None)
@@ -186,7 +208,7 @@ def one_per_key(rows):
     return [r for _, r in best.values()]
 
 
-def test_build_trips(spark, folder):
+def test_build_trips(spark, folder, place):
     rows = one_per_key(latest_upload_rows(folder))
     got = {(r.source_key, r.row_index): r for r in L.build_trips(spark, folder).collect()}
     assert len(got) == len(rows)
@@ -206,7 +228,7 @@ def test_build_trips(spark, folder):
         assert g.processed_at == dt.datetime.now(dt.timezone.utc).date().isoformat()
 
 
-def test_validation_and_place_reports(spark, folder):
+def test_validation_and_place_reports(spark, folder, place):
     want = []
     for r in latest_upload_rows(folder):
         issues = []
@@ -281,7 +303,7 @@ def test_late_files_and_vehicles(spark, folder):
         assert v == (sk.split("/")[1].upper() if sk.count("/") >= 2 else None)
 
 
-def test_route_requests_and_outcomes(spark, folder):
+def test_route_requests_and_outcomes(spark, folder, place):
     want = {}
     for r in rows_of(folder, "log_rows"):
         o, d = place(r["raw_Origin"]), place(r["raw_Destination"])
@@ -308,3 +330,10 @@ def test_route_requests_and_outcomes(spark, folder):
     for name in ("unusable", "total_100", "other_total"):
         n, rows, pmax = outcome.get(name, [0, set(), None])
         assert got[name] == (n, len(rows), pmax)
+
+
+def test_not_a_number_and_trailing_line_breaks_are_refused(spark):
+    rows = spark.createDataFrame([('{"ON": "NaN"}',), ('{"ON": "Infinity"}',), ('{"ON": 80.5}',)], "t string")
+    assert [r[0] for r in rows.select(split_of(F.col("t"))).collect()] == [None, None, {"ON": 80.5}]
+    rows = spark.createDataFrame([("412",), ("412\n",)], "t string")
+    assert [r[0] for r in rows.select(plain_decimal(F.col("t"))).collect()] == [412.0, None]

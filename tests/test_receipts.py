@@ -1,19 +1,19 @@
-"""Receipt jobs against a plain-Python reading of the same rules, row by row."""
+"""Receipt jobs on made-up responses with known answers, and on the test tables."""
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from roadtally.config import PROVINCE_NAMES, RECEIPT_FIELDS
+from roadtally.config import RECEIPT_FIELDS
+from roadtally.functions.text import parse_purchase_date, station_city, station_province
 from roadtally.plans import receipt_queries as Q
-from tests.conftest import spark_rows
 
-NAMES = dict(PROVINCE_NAMES)
-CODES = list(NAMES.values())
 MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 
 
@@ -27,23 +27,6 @@ def latest_images(folder):
     return best
 
 
-def resolve(blocks):
-    if not blocks:
-        return {}
-    by_id = {b["Id"]: b for b in blocks}
-    out = {}
-    for b in blocks:
-        if b["BlockType"] == "QUERY":
-            alias = (b["Query"] or {}).get("Alias")
-            out[alias] = None
-            for rel in b["Relationships"] or []:
-                if rel["Type"] == "ANSWER":
-                    for i in rel["Ids"] or []:
-                        if i in by_id:
-                            out[alias] = by_id[i]["Text"]
-    return out
-
-
 def iso(y, m, d):
     try:
         return dt.date(int(y), int(m), int(d)).isoformat()
@@ -56,7 +39,7 @@ def purchase_date(text):
         return None
     t = text.strip()
     forms = [
-        (r"(\d{4})-(\d{1,2})-(\d{1,2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?", lambda g: (g[0], g[1], g[2])),
+        (r"(\d{4})-(\d{1,2})-(\d{1,2})( \d{1,2}:\d{2}(:\d{2})?)?", lambda g: (g[0], g[1], g[2])),
         (r"(\d{1,2})/(\d{1,2})/(\d{4})", lambda g: (g[2], g[0], g[1])),
         (r"(\d{1,2})/(\d{1,2})/(\d{2})", lambda g: ("20" + g[2], g[0], g[1])),
         (r"([A-Za-z]{3}) (\d{1,2}), (\d{4})",
@@ -79,99 +62,108 @@ def number(text):
     return float(m.group(1)) if m else 0.0
 
 
-def station(val):
-    if not val:
-        return None, None
-    u = val.upper()
-    prov = None
-    for name, code in PROVINCE_NAMES:
-        if name in u:
-            prov = code
-            break
-    if not prov:
-        m = re.search(r"\b(" + "|".join(CODES) + r")\b", u)
-        prov = m.group(1) if m else None
-    parts = [p.strip() for p in re.split(r"[,\s-]+", re.sub(r"\d+", "", u)) if p.strip()]
-    city = parts[-1].capitalize() if parts else None
-    if prov and len(parts) > 1 and (parts[-1] in NAMES or parts[-1] in CODES):
-        city = parts[-2].capitalize()
-    return city, prov
-
-
-def expected_fields(folder):
-    images = latest_images(folder)
-    docs = {}
-    for sk, member in images:
-        docs.setdefault(sk, []).append(member)
-    index = {}
-    for sk, members in docs.items():
-        for i, m in enumerate(sorted(members), start=1):
-            index[(sk, m)] = i
-    out = {}
-    for k, r in images.items():
-        answers = resolve(r["blocks"])
-        out[k] = (index[k], {col: answers.get(alias) for alias, col in RECEIPT_FIELDS}, answers)
-    return out
-
-
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, sf001, odd):
     return sf001 if request.param == "sf0.01" else odd
 
 
-def test_receipt_fields_and_cleaning(spark, folder):
-    want = expected_fields(folder)
-    got = {(r.source_key, r.member): r for r in Q.receipt_fields(spark, folder).collect()}
-    assert set(got) == set(want)
-    for k, (idx, fields, _) in want.items():
-        row = got[k]
-        assert row.receipt_index == idx, k
-        for col, value in fields.items():
-            assert getattr(row, col) == value, (k, col)
-
+def block(name, kind, text=None, alias=None, links=()):
+    """A made-up block of an extraction response."""
+    return {"Id": name, "BlockType": kind, "Text": text, "Confidence": 90.0,
+            "Query": {"Text": "?", "Alias": alias} if alias else None,
+            "Relationships": [{"Type": kind_, "Ids": ids} for kind_, ids in links] or None}
+
+
+# Made-up responses and, worked out by hand, the answer of each question that they hold.
+RESPONSES = {
+    "one answer": ([block("q", "QUERY", alias="DATE", links=[("ANSWER", ["a"])]),
+                    block("a", "QUERY_RESULT", "2024-03-05")], {"DATE": "2024-03-05"}),
+    "two answers, the last counts": ([block("q", "QUERY", alias="VOLUME", links=[("ANSWER", ["a", "b"])]),
+                                      block("a", "QUERY_RESULT", "10 L"), block("b", "QUERY_RESULT", "12 L")],
+                                     {"VOLUME": "12 L"}),
+    "the last answer has no text": ([block("q", "QUERY", alias="VOLUME", links=[("ANSWER", ["a", "b"])]),
+                                     block("a", "QUERY_RESULT", "10 L"), block("b", "QUERY_RESULT")], {"VOLUME": None}),
+    "a link leads nowhere": ([block("q", "QUERY", alias="DATE", links=[("ANSWER", ["a", "gone"])]),
+                              block("a", "QUERY_RESULT", "MAR 5, 2024")], {"DATE": "MAR 5, 2024"}),
+    "other links don't count": ([block("q", "QUERY", alias="LOCATION", links=[("CHILD", ["a"])]),
+                                 block("a", "LINE", "Regina, SK")], {"LOCATION": None}),
+    "asked again without an answer": ([block("q", "QUERY", alias="FUEL_TYPE", links=[("ANSWER", ["a"])]),
+                                       block("r", "QUERY", alias="FUEL_TYPE"), block("a", "QUERY_RESULT", "DEF")],
+                                      {"FUEL_TYPE": None}),
+    "no questions": ([block("p", "PAGE")], {}),
+    "no blocks": ([], {}),
+    "no response": (None, {}),
+}
+
+
+def test_answers_of_made_up_responses(spark, tmp_path):
+    blocks = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/receipt_blocks.parquet").schema
+    rows = [{"source_key": "fuel-receipts/TRK-1/a.docx", "member": name, "arrived_at": dt.datetime(2024, 1, 1), "blocks": b}
+            for name, (b, _) in RESPONSES.items()]
+    spark.createDataFrame(rows, blocks).write.parquet(str(tmp_path / "receipt_blocks.parquet"))
+    answers = {name: {} for name in RESPONSES}
+    for r in Q.resolve_receipt_answers(spark, str(tmp_path)).collect():
+        answers[r[1]][r[2]] = r[3]
+    assert answers == {name: want for name, (_, want) in RESPONSES.items()}
+    columns = dict(RECEIPT_FIELDS)
+    fields = {r.member: r for r in Q.receipt_fields(spark, str(tmp_path)).collect()}
+    assert [r.member for r in sorted(fields.values(), key=lambda r: r.receipt_index)] == sorted(RESPONSES)
+    for name, (_, want) in RESPONSES.items():
+        assert {a: fields[name][c] for a, c in columns.items()} == {a: want.get(a) for a in columns}, name
+
+
+# Addresses with the city and province that the rules give, worked out by hand.
+STATIONS = [
+    ("123 Main St, Regina, SK S4P 3Y2", "Y", "SK"),
+    ("Hwy 1, Brandon, Manitoba", "Brandon", "MB"),
+    ("Red Deer, AB", "Deer", "AB"),
+    ("Ontario St, Vancouver, BC", "Vancouver", "ON"),
+    ("Billings, MT", "Mt", None),
+    ("Moncton", "Moncton", None),
+    ("12345", None, None),
+    ("", None, None),
+    (None, None, None),
+]
+
+
+def test_station_places_of_made_up_addresses(spark):
+    rows = spark.createDataFrame([(i, a) for i, (a, _, _) in enumerate(STATIONS)], "i int, a string")
+    rows = rows.withColumn("province", station_province(F.col("a")))
+    got = rows.select("i", station_city(F.col("a"), F.col("province")), "province").orderBy("i").collect()
+    assert [tuple(r)[1:] for r in got] == [(city, province) for _, city, province in STATIONS]
+
+
+def test_cleaned_texts(spark, folder):
     for r in Q.purchase_dates(spark, folder).collect():
         assert r.PurchaseDate == purchase_date(r.raw_date), r
     for r in Q.receipt_amounts(spark, folder).collect():
         assert (r.Quantity, r.TotalAmount) == (number(r.raw_volume), number(r.raw_price)), r
-    for r in Q.station_places(spark, folder).collect():
-        assert (r.StationCity, r.Jurisdiction) == station(r.raw_location), r
     for r in Q.fuel_type_labels(spark, folder).collect():
         assert r.FuelType == (r.raw_fuel_type.upper() if r.raw_fuel_type is not None else "UNKNOWN")
 
 
-def test_resolved_answers(spark, folder):
-    want = set()
-    for k, (_, _, answers) in expected_fields(folder).items():
-        for alias, text in answers.items():
-            want.add((k[0], k[1], alias, text))
-    got = spark_rows(Q.resolve_receipt_answers(spark, folder))
-    assert len(got) == len(want)
-    assert set(got) == want
+def test_fractions_of_seconds_are_no_purchase_time(spark):
+    rows = spark.createDataFrame([("2024-03-05 10:11:12",), ("2024-03-05 10:11:12.5",)], "t string")
+    assert [r[0] for r in rows.select(parse_purchase_date(F.col("t"))).collect()] == ["2024-03-05", None]
 
 
 def test_build_fuel_keeps_every_image(spark, folder):
-    want = expected_fields(folder)
+    images = latest_images(folder)
     rows = Q.build_fuel(spark, folder).collect()
-    assert len(rows) == len(want)
+    assert len(rows) == len(images)
     for r in rows:
         assert r.vehicle_id == (r.source_key.split("/")[1].upper()
                                 if r.source_key.count("/") >= 2 else None)
-    images = latest_images(folder)
     missing = {k for k, r in images.items() if not r["blocks"]}
-    errors = {(r.source_key, r.receipt_index) for r in rows if r.ingest_error}
-    assert len(errors) == len(missing)
+    assert len({(r.source_key, r.receipt_index) for r in rows if r.ingest_error}) == len(missing)
 
 
 def test_extraction_coverage_adds_up(spark, folder):
-    want = expected_fields(folder)
-    rows = {r.alias: r for r in Q.extraction_coverage(spark, folder).collect()}
-    for alias, _ in RECEIPT_FIELDS:
-        r = rows[alias]
-        assert r.images == len(want) == r.answered + r.blank + r.missing
-        answered = sum(1 for _, _, a in want.values()
-                       if a.get(alias) is not None and a.get(alias).strip() != "")
-        missing = sum(1 for _, _, a in want.values() if alias not in a)
-        assert (r.answered, r.missing) == (answered, missing)
+    images = len(latest_images(folder))
+    rows = Q.extraction_coverage(spark, folder).collect()
+    assert {r.alias for r in rows} == {alias for alias, _ in RECEIPT_FIELDS}
+    for r in rows:
+        assert r.images == images == r.answered + r.blank + r.missing
 
 
 def test_merge_purchase_uploads_replaces_per_document(spark, folder):
