@@ -76,8 +76,10 @@ def text_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
         "n_repeat_words": F.expr(_REPEAT_WORDS),
         "n_stop_words": F.expr(f"size(filter(words, w -> w in ({stop})))"),
     }
-    return kept.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in counts],
-                       *[value.cast("long").alias(name) for name, value in counts.items()])
+    # A filter on a count would otherwise be moved below the steps above, each use of a step repeating it whole.
+    measured = F.inline(F.array(F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])))
+    return kept.select("row", measured).select(
+        *[F.col("row")[c].alias(c) for c in docs.columns if c not in counts], *counts)
 
 
 def failed_rules(rules: tuple[Rule, ...] = RULES):
