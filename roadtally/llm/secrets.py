@@ -116,9 +116,9 @@ def mask_live_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Ids name documents here: rows that share an id should share their text.
     A null id or text passes unchanged.
     """
-    spans = secret_spans(docs.dropDuplicates([id_column]), id_column, text_column, owner_column)
+    spans = secret_spans(docs, id_column, text_column, owner_column)
     live = (spans.select(F.col(id_column).alias("masked_id"), F.expr("filter(secrets, s -> s.live)").alias("masked_spans"))
-            .where("size(masked_spans) > 0"))
+            .where("size(masked_spans) > 0").dropDuplicates(["masked_id"]))
     # From the last span to the first, so that earlier places stay valid.
     text = F.aggregate(
         F.reverse("masked_spans"), F.struct(F.col(text_column).alias("text"), F.lit(2**62).alias("from")),
