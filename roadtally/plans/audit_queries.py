@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roadtally.config import AuditConfig
 from roadtally.operators import audit as A
+from roadtally.session import checkpoint_root
 from roadtally.sources.tables import read_table
 
 SAME_DAY = AuditConfig(match="day")
@@ -128,7 +129,8 @@ def publish_quarter(trips: DataFrame, purchases: DataFrame, quarter: str, root:
     """Audit one quarter and replace ``root``/quarter=<quarter> with its
     flagged vehicles' rows; other quarters' folders are left alone. Returns
     the quarter's audit rows."""
-    rows = quarterly_audit_rows(trips, purchases, quarter, config)
+    checkpoint_root(trips.sparkSession)
+    rows = quarterly_audit_rows(trips, purchases, quarter, config).checkpoint()
     (A.flagged_vehicles(rows).withColumn("quarter", F.lit(quarter))
       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
       .partitionBy("quarter").parquet(root))

@@ -17,7 +17,8 @@ from roadtally.operators import audit as A
 from roadtally.operators.ordered import segment_numbers
 from roadtally.operators.purchases import distinct_rows, usable_fuel
 from roadtally.operators.trips import latest_uploads
-from roadtally.plans.audit_queries import quarterly_audit_rows
+from roadtally.plans.audit_queries import publish_quarter
+from roadtally.session import run_folder
 from roadtally.sources.tables import read_table, scan_run_date
 
 
@@ -173,10 +174,10 @@ QUARTER = "2024Q1"
 
 
 def quarterly_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The audit run over the first quarter of 2024 only."""
-    return quarterly_audit_rows(read_table(spark, folder, "trips"),
-                                read_table(spark, folder, "purchases"), QUARTER)
-
+    """The audit run over the first quarter of 2024 only; its flagged rows go to
+    the quarter's anomaly folder below the session's checkpoint folder."""
+    return publish_quarter(read_table(spark, folder, "trips"), read_table(spark, folder, "purchases"),
+                           QUARTER, run_folder(spark, "anomalies"))
 
 
 def ifta_net_gallons(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Driver-log jobs over a folder holding ``log_rows`` and ``route_replies``.
 
-Each function takes ``(spark, folder)`` and returns a lazy DataFrame.
+Each function takes ``(spark, folder)`` and returns a DataFrame. Jobs that
+write do so below the session's checkpoint folder and return what they wrote.
 """
 
 from __future__ import annotations
@@ -8,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtally import schemas
 from roadtally.functions import text as X
 from roadtally.operators import trips as TR
 from roadtally.operators.purchases import issues_array
+from roadtally.session import run_folder
+from roadtally.sources import sinks
 from roadtally.sources.tables import read_table
 
 
@@ -94,9 +98,12 @@ def route_reply_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Audit-ready trips from pending log rows, split with stored model replies,
-    stamped with today's date as the run date."""
+    stamped with today's date as the run date and written as one output per
+    workbook."""
     model = TR.stored_reply_model(read_table(spark, folder, "route_replies"))
-    return TR.build_trips(_logs(spark, folder), route_model=model)
+    dest = run_folder(spark, "trips")
+    sinks.write_by_source(TR.build_trips(_logs(spark, folder), route_model=model), dest)
+    return sinks.read_by_source(spark, dest, schemas.INGESTED_TRIPS)
 
 
 def log_row_issues(rows: DataFrame) -> DataFrame:
@@ -109,8 +116,11 @@ def log_row_issues(rows: DataFrame) -> DataFrame:
 
 
 def validate_log_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Pending log rows whose date, distance or odometer cells cannot be read."""
-    return log_row_issues(TR.latest_uploads(_logs(spark, folder)))
+    """Pending log rows whose date, distance or odometer cells cannot be read,
+    written to a quarantine folder."""
+    quarantined = run_folder(spark, "unreadable-log-rows")
+    quarantine_log_rows(TR.latest_uploads(_logs(spark, folder)), quarantined)
+    return spark.read.parquet(quarantined)
 
 
 def quarantine_log_rows(rows: DataFrame, path: str) -> DataFrame:

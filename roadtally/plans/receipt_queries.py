@@ -1,6 +1,7 @@
 """Receipt and purchase jobs over a folder holding the fleet tables.
 
-Each function takes ``(spark, folder)`` and returns a lazy DataFrame.
+Each function takes ``(spark, folder)`` and returns a DataFrame. Jobs that
+write do so below the session's checkpoint folder and return what they wrote.
 """
 
 from __future__ import annotations
@@ -8,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtally import schemas
 from roadtally.functions import text as X
 from roadtally.operators import purchases as P
 from roadtally.operators import receipts as R
+from roadtally.session import run_folder
+from roadtally.sources import sinks
 from roadtally.sources.tables import read_table
 
 
@@ -70,8 +74,11 @@ def station_places(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_fuel(spark: SparkSession, folder: str) -> DataFrame:
-    """Audit-ready fuel purchases from the extraction responses."""
-    return R.build_fuel(read_table(spark, folder, "receipt_blocks"))
+    """Audit-ready fuel purchases from the extraction responses, written as one
+    output per document."""
+    dest = run_folder(spark, "purchases")
+    sinks.write_by_source(R.build_fuel(read_table(spark, folder, "receipt_blocks")), dest)
+    return sinks.read_by_source(spark, dest, schemas.INGESTED_PURCHASES)
 
 
 def extraction_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,9 +94,11 @@ def merge_purchase_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchases the audit cannot use, with the reasons."""
+    """Purchases the audit cannot use, with the reasons, written to a quarantine folder."""
+    quarantined = run_folder(spark, "unusable-purchases")
     issues = P.purchase_issues(read_table(spark, folder, "purchases"))
-    return issues.select("source_key", "receipt_index", "vehicle_id", "issues")
+    issues.select("source_key", "receipt_index", "vehicle_id", "issues").write.mode("append").parquet(quarantined)
+    return spark.read.parquet(quarantined)
 
 
 def duplicate_receipts(spark: SparkSession, folder: str) -> DataFrame:
