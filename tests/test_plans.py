@@ -6,10 +6,12 @@ import re
 
 import pytest
 
+from roadtally.operators.receipts import build_fuel
+from roadtally.operators.trips import build_trips, stored_reply_model
 from roadtally.plans import audit_queries as AQ
 from roadtally.plans import fleet_reports as FR
 from roadtally.plans import log_queries as L
-from roadtally.plans import receipt_queries as RQ
+from roadtally.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow",
                 "MapInArrow", "FlatMapGroupsInPandas", "PythonUDF")
@@ -19,8 +21,17 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", [AQ.audit_fleet, AQ.audit_fleet_trip_gaps, L.build_trips,
-                                   RQ.build_fuel, FR.quarterly_jurisdiction_totals,
+def unwritten_trips(spark, folder):
+    model = stored_reply_model(read_table(spark, folder, "route_replies"))
+    return build_trips(read_table(spark, folder, "log_rows"), route_model=model)
+
+
+def unwritten_purchases(spark, folder):
+    return build_fuel(read_table(spark, folder, "receipt_blocks"))
+
+
+@pytest.mark.parametrize("query", [AQ.audit_fleet, AQ.audit_fleet_trip_gaps, unwritten_trips,
+                                   unwritten_purchases, FR.quarterly_jurisdiction_totals,
                                    L.route_splits, FR.trip_chains],
                          ids=lambda q: q.__name__)
 def test_core_jobs_run_without_python(spark, sf0001, query):
