@@ -1,7 +1,8 @@
 """Score texts for toxicity with two word-pair language models, one per class.
 
-Each class has Kneser-Ney counts of which words follow a word. Where a class
-has seen little, both fall back on the same shared counts, so a rare
+Each class has Kneser-Ney counts of which words follow a word, learned from
+labelled texts. Where a class has seen little, both fall back on the same
+shared counts, gathered from all texts with or without a label, so a rare
 expression speaks for neither. The score compares how likely each model finds
 the text, per word.
 """
@@ -15,14 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.llm.words import chunks, find_words, lower_case, word_hashes
+from roadtally.llm.words import Words, chunks, find_words, lower_case, word_hashes
 from roadtally.session import checkpoint_root, ship_package
 
 # Bytes of words here: digits, letters, the apostrophe and all of other scripts.
 LETTERS = np.array([chr(b).isalnum() or b == 39 or b >= 128 for b in range(256)])
 
 DISCOUNT = 0.75
-SHARED_COUNT = 10           # sightings that the shared backoff counts for
+SHARED_COUNT = 10           # sightings that the backoff counts for, however rare a word is
+SHARED_ERROR = 0.1          # relative error of the shared counts
 LABELLED_TEXTS = 20_000     # at most so many labelled texts are learned from
 CALIBRATION_SHARE = 5       # every fifth of them fits the score's scale instead
 MARKED = 2.2                # differences below this (ninefold) may come from topic or language: the shared counts rule
@@ -67,14 +69,20 @@ def odds_per_word(texts: pa.Array, model: Model) -> np.ndarray:
     return np.diff(total) / np.maximum(np.diff(words.first), 1)
 
 
+def _word_pairs(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """All words, the hash of the word before each (0 at a text's start) and its own hash."""
+    words = lower_case(find_words(texts, LETTERS))
+    hashes = word_hashes(words)
+    before = np.r_[np.uint64(0), hashes[:-1]] if len(hashes) else hashes
+    starts = words.first[:-1]
+    before[starts[starts < len(hashes)]] = 0
+    return words, before, hashes
+
+
 def _pair_counts(labelled: DataFrame) -> DataFrame:
     def count(batches):
         for part in chunks(batches):
-            words = lower_case(find_words(part.column("text"), LETTERS))
-            hashes = word_hashes(words)
-            before = np.r_[np.uint64(0), hashes[:-1]] if len(hashes) else hashes
-            starts = words.first[:-1]
-            before[starts[starts < len(hashes)]] = 0
+            words, before, hashes = _word_pairs(part.column("text"))
             toxic = part.column("toxic").to_numpy(zero_copy_only=False)[words.texts()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(before.view(np.int64)), pa.array(hashes.view(np.int64)), pa.array(toxic.astype(np.int32))],
@@ -84,22 +92,47 @@ def _pair_counts(labelled: DataFrame) -> DataFrame:
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
 
 
+def shared_shares(texts: DataFrame, known: np.ndarray) -> np.ndarray:
+    """The share of each word of ``known`` (sorted hashes) in all different word pairs of ``texts``.
+
+    Every text counts. A task sends one small sketch per known word, and one
+    for all other words together, however much text it has read.
+    """
+    def pairs(batches):
+        for part in chunks(batches):
+            _, before, word = _word_pairs(part.column("text"))
+            pair, first = np.unique(pair_hashes(before, word), return_index=True)
+            place = _lookup(known, np.arange(len(known)), word[first], -1)
+            yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int64)), pa.array(pair.view(np.int64))],
+                                             ["place", "pair"])
+
+    counts = (texts.select("text").mapInArrow(pairs, "place long, pair long").groupBy("place")
+              .agg(F.approx_count_distinct("pair", SHARED_ERROR).alias("n")).toArrow())
+    place, n = counts["place"].to_numpy(), counts["n"].to_numpy()
+    shares = np.zeros(len(known))
+    shares[place[place >= 0]] = n[place >= 0] / max(n.sum(), 1)
+    return shares
+
+
 def learn(docs: DataFrame, labels: DataFrame, labelled_texts: int = LABELLED_TEXTS, id_column: str = "doc_id",
           text_column: str = "text", label_column: str = "toxic") -> Model:
     """Fit the two models and the score's scale on ``docs`` that ``labels`` marks with 0 or 1.
 
     At most ``labelled_texts`` labels are used, chosen by a hash of the id, so
-    the model's size is bounded and it can be sent to every task. Null labels
-    and texts are left out. With one class only, all texts get the same score.
+    the model's size is bounded and it can be sent to every task; the shared
+    counts come from all of ``docs``. Null labels and texts are left out, and
+    an id with both labels counts as toxic. With one class only, all texts get
+    the same score.
     """
     checkpoint_root(docs.sparkSession)
     ship_package(docs.sparkSession)
     chosen = (labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).dropna()
-              .dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(labelled_texts))
+              .groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(labelled_texts)
+              .checkpoint())
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna()
     rows = texts.join(F.broadcast(chosen), "id").withColumn(
-        "scale", F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(CALIBRATION_SHARE)) == 0).checkpoint()
-    model = _fit(_pair_counts(rows.where("not scale").select("text", "toxic")).checkpoint())
+        "scale", F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(CALIBRATION_SHARE)) == 0)
+    model = _fit(_pair_counts(rows.where("not scale").select("text", "toxic")).checkpoint(), texts)
 
     def measure(batches):
         for part in chunks(batches):
@@ -111,23 +144,25 @@ def learn(docs: DataFrame, labels: DataFrame, labelled_texts: int = LABELLED_TEX
     return model._replace(slope=slope, offset=offset)
 
 
-def _smoothed_odds(toxic: np.ndarray, ordinary: np.ndarray, expected: np.ndarray | float) -> np.ndarray:
+def _smoothed_odds(toxic: np.ndarray, ordinary: np.ndarray, expected: np.ndarray | float,
+                   weight: np.ndarray | float = SHARED_COUNT) -> np.ndarray:
     """Odds that something seen so often in each class is a toxic text's.
 
     ``expected`` is the share of toxic texts that the backoff predicts; it
-    counts like SHARED_COUNT more sightings, each class's own are discounted.
+    counts like ``weight`` more sightings, each class's own are discounted.
     """
-    return ((np.maximum(toxic - DISCOUNT, 0) + SHARED_COUNT * expected)
-            / (np.maximum(ordinary - DISCOUNT, 0) + SHARED_COUNT * (1 - expected)))
+    return ((np.maximum(toxic - DISCOUNT, 0) + weight * expected)
+            / (np.maximum(ordinary - DISCOUNT, 0) + weight * (1 - expected)))
 
 
-def _fit(counts: DataFrame) -> Model:
-    """The models' differences from the counts of word pairs by class.
+def _fit(counts: DataFrame, texts: DataFrame) -> Model:
+    """The models' differences from the counts of word pairs by class, and all texts.
 
     Words are counted by how many different words they follow, as Kneser and
-    Ney do, so one phrase that a text repeats counts once. The models differ by
-    P(word | before, toxic) / P(word | before, ordinary), which is the odds of
-    the pair over the odds of its first word.
+    Ney do, so one phrase that a text repeats counts once. What the discount
+    takes from the classes' words is given back by the words' shares in all
+    texts. The models differ by P(word | before, toxic) / P(word | before,
+    ordinary), which is the odds of the pair over the odds of its first word.
     """
     classes = ("toxic", "ordinary")
     follows = [F.count(F.when(F.col(c) > 0, 1)).alias(c) for c in classes]
@@ -140,7 +175,8 @@ def _fit(counts: DataFrame) -> Model:
     hashes = words["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     hashes = hashes[order]
-    word_ratio = (_smoothed_odds(*(words[c].to_numpy() for c in classes), share) * (1 - share) / share)[order]
+    weight = SHARED_COUNT + DISCOUNT * len(hashes) * shared_shares(texts, hashes)
+    word_ratio = _smoothed_odds(*(words[c].to_numpy()[order] for c in classes), share, weight) * (1 - share) / share
 
     totals = counts.groupBy("before").agg(*[F.sum(c).alias(f"before_{c}") for c in classes])
     pairs = counts.where(F.col("toxic") + F.col("ordinary") >= LEAST_PAIRS).join(totals, "before").toArrow()
