@@ -73,15 +73,6 @@ def fuel_unit_prices(purchases: DataFrame) -> DataFrame:
     return out.withColumn("price_per_liter", F.try_divide(F.col("amount"), F.col("liters")))
 
 
-def merge_by_source(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Replace, document by document, the rows of ``current`` with those of
-    ``incoming``: every source_key present in ``incoming`` keeps exactly its
-    new rows, every other keeps its old ones. Exact duplicates count once."""
-    keys = incoming.select("source_key").distinct()
-    kept = current.join(keys, "source_key", "left_anti")
-    return distinct_rows(kept.unionByName(incoming.select(*current.columns)))
-
-
 def quarantine(issues: DataFrame, rows: DataFrame, keys: list[str], path: str) -> DataFrame:
     """Append the rows with issues to the quarantine folder ``path`` and
     return the rows without issues, which continue to ingest."""

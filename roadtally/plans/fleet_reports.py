@@ -8,7 +8,7 @@ combines map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtally.config import DEFAULT_AUDIT
@@ -217,3 +217,26 @@ def fuel_outside_travel(spark: SparkSession, folder: str) -> DataFrame:
     fuel = (dated_fuel(purchases).groupBy("vehicle_id", "quarter", "Jurisdiction")
             .agg(F.count(F.lit(1)).cast("long").alias("purchases"), F.sum("Quantity").alias("liters")))
     return fuel.join(travelled, ["vehicle_id", "quarter", "Jurisdiction"], "left_anti")
+
+
+def quarter_amendments(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly distances that have changed since their return was filed.
+
+    A return is due on the last day of the month after its quarter. An ingest
+    run of a workbook holds until the workbook's next run, so a trip counted
+    in the return if the deadline fell into that time, and counts today if no
+    later run has replaced it.
+    """
+    trips = read_table(spark, folder, "trips")
+    # A workbook's runs are few, whatever the number of its trips.
+    runs = trips.select("source_key", "processed_at").distinct().withColumn(
+        "replaced_at", F.lead("processed_at").over(Window.partitionBy("source_key").orderBy("processed_at")))
+    dated = distinct_rows(trips.where(F.col("raw_Date").rlike(X.ISO_DATE)))
+    legs = A.trip_legs(dated, extra=("processed_at",)).join(runs, ["source_key", "processed_at"])
+    deadline = F.date_format(F.last_day(F.add_months(F.trunc("raw_Date", "quarter"), 3)), "yyyy-MM-dd")
+    in_return = (F.col("processed_at") <= deadline) & (F.col("replaced_at").isNull() | (F.col("replaced_at") > deadline))
+    km = F.col("jurisdiction_distance")
+    totals = legs.groupBy(X.quarter_label(F.col("raw_Date")).alias("quarter"), "Jurisdiction").agg(
+        F.coalesce(F.sum(F.when(in_return, km)), F.lit(0.0)).alias("filed_km"),
+        F.coalesce(F.sum(F.when(F.col("replaced_at").isNull(), km)), F.lit(0.0)).alias("current_km"))
+    return totals.where(F.abs(F.col("filed_km") - F.col("current_km")) > 0.01)

@@ -15,6 +15,7 @@ from roadtally.operators import purchases as P
 from roadtally.operators import receipts as R
 from roadtally.session import run_folder
 from roadtally.sources import sinks
+from roadtally.sources.keyed_table import read_keyed, replace_keys, write_keyed
 from roadtally.sources.tables import read_table
 
 
@@ -87,10 +88,15 @@ def extraction_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_purchase_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The purchases table after upserting newly built purchases per document."""
-    current = read_table(spark, folder, "purchases")
-    incoming = R.build_fuel(read_table(spark, folder, "receipt_blocks")).drop("ingest_error")
-    return P.merge_by_source(current, incoming)
+    """A copy of the purchases table in which newly built purchases have
+    replaced their documents' rows. Exact duplicates count once."""
+    current = P.distinct_rows(read_table(spark, folder, "purchases"))
+    built = R.build_fuel(read_table(spark, folder, "receipt_blocks"))
+    incoming = P.distinct_rows(built.select(*current.columns))
+    target = run_folder(spark, "merged-purchases")
+    write_keyed(current, target, "source_key")
+    replace_keys(incoming, incoming, target, "source_key")
+    return read_keyed(spark, target, current.schema).select(*current.columns)
 
 
 def validate_purchases(spark: SparkSession, folder: str) -> DataFrame:

@@ -370,3 +370,33 @@ SELECT source_key, row_index, arrived_at,
             ELSE map([op, dp], [CAST(50.0 AS DOUBLE), CAST(50.0 AS DOUBLE)]) END AS split,
        NOT (op = dp AND op <> 'Unknown') AS needs_model
 FROM (SELECT *, {_OP} AS op, {_DP} AS dp FROM log_rows)"""
+
+
+# Each quarter's distances as they stood at its deadline, and as they stand now.
+QUARTER_AMENDMENTS_SQL = """
+WITH legs AS (
+  SELECT source_key, processed_at, e.key AS Jurisdiction, Distance_km * (e.value / 100.0) AS km,
+         CAST(date_trunc('quarter', CAST(raw_Date AS DATE)) AS DATE) AS first_day
+  FROM (SELECT DISTINCT * FROM trips) t, unnest(map_entries(t.jurisdiction_breakdown)) AS u(e)
+  WHERE regexp_full_match(raw_Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+),
+deadlines AS (
+  SELECT DISTINCT first_day, strftime(last_day(first_day + INTERVAL 3 MONTH), '%Y-%m-%d') AS deadline FROM legs
+),
+filed_runs AS (
+  SELECT first_day, source_key, max(processed_at) AS processed_at
+  FROM deadlines JOIN trips ON processed_at <= deadline GROUP BY ALL
+),
+current_runs AS (SELECT source_key, max(processed_at) AS processed_at FROM trips GROUP BY ALL),
+filed AS (
+  SELECT first_day, Jurisdiction, sum(km) AS km
+  FROM legs JOIN filed_runs USING (first_day, source_key, processed_at) GROUP BY ALL
+),
+latest AS (
+  SELECT first_day, Jurisdiction, sum(km) AS km
+  FROM legs JOIN current_runs USING (source_key, processed_at) GROUP BY ALL
+)
+SELECT strftime(first_day, '%Y') || 'Q' || quarter(first_day) AS quarter, Jurisdiction,
+       coalesce(filed.km, 0.0) AS filed_km, coalesce(latest.km, 0.0) AS current_km
+FROM filed FULL JOIN latest USING (first_day, Jurisdiction)
+WHERE abs(coalesce(filed.km, 0.0) - coalesce(latest.km, 0.0)) > 0.01"""

@@ -21,6 +21,7 @@ CASES = [
     (FR.quarterly_audit, audit_sql.QUARTERLY_AUDIT_SQL),
     (FR.ifta_net_gallons, S.IFTA_NET_GALLONS_SQL),
     (FR.fuel_outside_travel, S.FUEL_OUTSIDE_TRAVEL_SQL),
+    (FR.quarter_amendments, S.QUARTER_AMENDMENTS_SQL),
     (RQ.validate_purchases, S.VALIDATE_PURCHASES_SQL),
     (RQ.duplicate_receipts, S.DUPLICATE_RECEIPTS_SQL),
     (RQ.fuel_unit_prices, S.FUEL_UNIT_PRICES_SQL),
