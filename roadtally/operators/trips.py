@@ -257,7 +257,7 @@ def stored_reply_model(replies: DataFrame):
 
 
 def build_trips(log_rows: DataFrame, route_model=None, as_of: str | Column | None = None,
-                latest_only: bool = True) -> DataFrame:
+                latest_only: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
     """Audit-ready trips from pending driver-log rows.
 
     Keeps each workbook's latest upload (one row per sheet row, see
@@ -265,7 +265,8 @@ def build_trips(log_rows: DataFrame, route_model=None, as_of: str | Column | Non
     dates, resolves both places, reads distance and odometers, takes the
     vehicle from the folder name, splits the route (same-province shortcut,
     model, half-and-half fallback) and stamps the run date. Every row is kept;
-    unreadable cells are named in ``ingest_error``.
+    unreadable cells are named in ``ingest_error``. Columns of ``log_rows``
+    named in ``extra`` are passed through.
     """
     # One row per sheet row also removes exact repeats, so no separate distinct.
     rows = one_row_per_key(latest_uploads(log_rows, distinct=False)) if latest_only else log_rows
@@ -284,7 +285,7 @@ def build_trips(log_rows: DataFrame, route_model=None, as_of: str | Column | Non
         rows = rows.withColumn("processed_at", as_of)
     else:
         rows = stamp_processed_at(rows, as_of)
-    return rows.select(*TRIP_COLUMNS)
+    return rows.select(*TRIP_COLUMNS, *extra)
 
 
 def nearest_gazetteer_city(text: Column, gazetteer=GAZETTEER) -> Column:

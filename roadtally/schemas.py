@@ -104,3 +104,6 @@ INGESTED_TRIPS = T.StructType(
 
 # Purchases written by the receipt ingest.
 INGESTED_PURCHASES = T.StructType(PURCHASES.fields + [T.StructField("ingest_error", S)])
+
+# Trips ingested from workbooks, with all the sheet's cells by header.
+UPLOADED_TRIPS = T.StructType(INGESTED_TRIPS.fields + [T.StructField("raw", T.MapType(S, S))])

@@ -14,6 +14,13 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return path.getFileSystem(conf).makeQualified(path).toString().rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """Files under ``folder`` (all depths) whose name matches ``pattern``,
     one row each: ``path``, ``modificationTime``, ``length``, ``content``."""

@@ -18,6 +18,7 @@ from roadtally.operators import receipts as R
 from roadtally.operators.notifications import current_files, notification_records
 from roadtally.operators.trips import build_trips
 from roadtally.sources import sinks
+from roadtally.sources.files import path_exists
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
@@ -30,12 +31,6 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
     return writer.start()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def ingest_trips_stream(log_rows: DataFrame, dest: str, checkpoint: str, route_model=None,
                         as_of: str | Column | None = None, available_now: bool = False,
                         interval: str | None = None) -> StreamingQuery:
@@ -220,7 +215,7 @@ def ingest_workbook_stream(spark: SparkSession, folder: str, dest: str, checkpoi
     micro-batch reads its workbooks, builds their trips and overwrites those
     workbooks' outputs in ``dest``. A workbook already seen is not read again
     (the file source remembers it in the checkpoint); a corrected workbook is
-    re-ingested with the batch job ``ingest_log_workbooks``."""
+    re-ingested by ``uploads.ingest_new_workbooks``."""
     from roadtally.operators.inference import repair_log_rows
     from roadtally.sources.files import relative_key
     from roadtally.sources.workbooks import rows_of_files, rows_with_columns
