@@ -77,12 +77,12 @@ def vehicle_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def flagged_audit_rows(spark: SparkSession, folder: str) -> DataFrame:
     """All audit rows of failing vehicles: the anomaly dataset."""
-    return A.flagged_vehicles(audit_fleet(spark, folder))
+    return A.audit_fleet(*_inputs(spark, folder), failing=True)
 
 
 def clean_audit_rows(spark: SparkSession, folder: str) -> DataFrame:
     """All audit rows of passing vehicles, without the verdict column."""
-    return A.clean_vehicles(audit_fleet(spark, folder))
+    return A.audit_fleet(*_inputs(spark, folder), failing=False).drop("vehicle_has_any_anomaly")
 
 
 def anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
