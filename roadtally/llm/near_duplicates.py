@@ -4,15 +4,17 @@ Every document gets a signature per tree: a row of MinHash values, compared
 from the left. Similar documents share long prefixes, so in a tree's sorted
 order they stand next to each other. Candidates are neighbours in that order
 and, within a region of equal prefixes, the region's smallest document, which
-ties large groups of copies together without listing their pairs. How long the
-shared prefix is depends on the neighbourhood: a crowded one is sorted apart
-by the later values. Candidates are confirmed on the documents' full sets.
+ties large groups of copies together without listing their pairs. Candidates
+are confirmed on the documents' full sets. Documents that share a region but
+are not yet linked, directly or over others, are then compared in full; where
+too many of them meet, the region is first divided by the later values.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.llm.components import connected_components
-from roadtally.llm.words import chunks, find_words, lower_case, run_hashes, seeds, word_hashes
+from roadtally.llm.words import chunks, find_words, lower_case, mix, run_hashes, seeds, word_hashes
 from roadtally.session import checkpoint_root, ship_package
 
 TREES = 16          # sorted orders
 DEPTH = 8           # MinHash values of a signature
 LEAST_DEPTH = 4     # shared values that make a neighbour a candidate
+CROWD = 64          # unlinked pairs for each document of a region, above which it is divided
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -46,7 +49,12 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def signatures(docs: DataFrame, shingle: int, trees: int = TREES, depth: int = DEPTH) -> DataFrame:
-    """(id, n_shingles, set_key, signature) of a frame of id and text."""
+    """(id, n_shingles, set_key, signature) of a frame of id and text.
+
+    The minimum is taken over 64 bits, and two bytes of its hash are kept. So
+    values of different sets are equal by chance once in 65,536 times, however
+    long the texts; the minimum's own first bits are all 0 in long texts.
+    """
     factors = (seeds(trees * depth, 7) | np.uint64(1))[:, None]
 
     def sign(batches):
@@ -55,8 +63,8 @@ def signatures(docs: DataFrame, shingle: int, trees: int = TREES, depth: int = D
             for own in shingle_sets(part.column("text"), shingle):
                 sizes.append(len(own))
                 keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
-                lows = [((own[at:at + 4096] * factors) >> np.uint64(48)).min(1) for at in range(0, len(own), 4096)]
-                marks.append(np.min(lows, 0).astype(">u2").tobytes() if len(own) else None)
+                lows = [(own[at:at + 4096] * factors).min(1) for at in range(0, len(own), 4096)]
+                marks.append((mix(np.min(lows, 0)) >> np.uint64(48)).astype(">u2").tobytes() if len(own) else None)
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sizes, pa.int64()),
                                               pa.array(keys, pa.binary()), pa.array(marks, pa.binary())],
                                              ["id", "n_shingles", "set_key", "signature"])
@@ -65,14 +73,18 @@ def signatures(docs: DataFrame, shingle: int, trees: int = TREES, depth: int = D
         sign, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, set_key binary, signature binary")
 
 
-def candidates(signed: DataFrame, trees: int = TREES, depth: int = DEPTH,
-               least_depth: int = LEAST_DEPTH) -> DataFrame:
-    """Pairs (a, b), a < b, worth comparing, from (id, signature)."""
+def shared_regions(signed: DataFrame, trees: int = TREES, depth: int = DEPTH,
+                   least_depth: int = LEAST_DEPTH) -> DataFrame:
+    """(tree, label, id, hub) of all that share a region, from (id, signature); the hub is its smallest id."""
     rows = signed.select("id", F.posexplode(F.expr(
         f"transform(sequence(0, {trees - 1}), t -> substring(signature, t * {2 * depth} + 1, {2 * depth}))"))
         .alias("tree", "label")).withColumn("region", F.expr(f"substring(label, 1, {2 * least_depth})"))
     regions = rows.groupBy("tree", "region").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    shared = rows.join(regions.drop("n"), ["tree", "region"]).select("tree", "label", "id", "hub").checkpoint()
+    return rows.join(regions.drop("n"), ["tree", "region"]).select("tree", "label", "id", "hub").checkpoint()
+
+
+def candidates(shared: DataFrame, least_depth: int = LEAST_DEPTH) -> DataFrame:
+    """Pairs (a, b), a < b, of neighbours and hubs of shared_regions."""
     prefix = 2 * least_depth
 
     def neighbours(batches):
@@ -88,13 +100,35 @@ def candidates(signed: DataFrame, trees: int = TREES, depth: int = DEPTH,
             kind = batch.schema.field("id").type
             yield pa.RecordBatch.from_arrays([pa.array(left, kind), pa.array(right, kind)], ["a", "b"])
 
-    kind = signed.schema["id"].dataType.simpleString()
+    kind = shared.schema["id"].dataType.simpleString()
     beside = (shared.repartitionByRange("tree", "label", "id").sortWithinPartitions("tree", "label", "id")
               .select("tree", "label", "id").mapInArrow(neighbours, f"a {kind}, b {kind}"))
     pairs = beside.union(shared.select(F.col("hub").alias("a"), F.col("id").alias("b")))
     return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def unlinked_pairs(shared: DataFrame, groups: DataFrame, depth: int = DEPTH, least_depth: int = LEAST_DEPTH,
+                   crowd: int = CROWD) -> DataFrame:
+    """Pairs (a, b), a < b, that share a region of shared_regions but no component of ``groups``."""
+    rows = shared.join(groups, shared["id"] == groups["node"], "left").select(
+        "tree", "label", "id", F.coalesce("component", "id").alias("component"))
+    found = []
+    for values in range(least_depth, depth + 1):
+        rows = rows.withColumn("region", F.expr(f"substring(label, 1, {2 * values})"))
+        mixed = (rows.groupBy("tree", "region", "component").agg(F.count("*").alias("n")).groupBy("tree", "region")
+                 .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("linked")).where("n * n > linked"))
+        crowded = F.expr(f"n * n - linked > {2 * crowd} * n") if values < depth else F.lit(False)
+        rows = rows.join(mixed.select("tree", "region", crowded.alias("crowded")), ["tree", "region"]).checkpoint()
+        left = rows.where("not crowded").select("tree", "region", F.col("id").alias("a"), F.col("component").alias("of_a"))
+        right = rows.where("not crowded").select("tree", "region", F.col("id").alias("b"), F.col("component").alias("of_b"))
+        found.append(left.join(right, ["tree", "region"]).where("of_a < of_b").select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+        rows = rows.where("crowded").drop("region", "crowded")
+        if rows.isEmpty():
+            break
+    return reduce(DataFrame.union, found).distinct()
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs whose sets share at least ``percent`` in a hundred of their union."""
     def confirm(batches):
@@ -134,8 +168,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     signed = signatures(docs, shingle).checkpoint()
     classes = (signed.where("id is not null and n_shingles > 0").groupBy("set_key")
                .agg(F.min("id").alias("first"), F.first("signature").alias("signature")))
-    pairs = candidates(classes.select(F.col("first").alias("id"), "signature")).checkpoint()
-    links = similar_pairs(pairs, docs, shingle, percent)
+    shared = shared_regions(classes.select(F.col("first").alias("id"), "signature"))
+    pairs = candidates(shared).checkpoint()
+    linked = connected_components(similar_pairs(pairs, docs, shingle, percent))
+    rest = unlinked_pairs(shared, linked).join(pairs, ["a", "b"], "left_anti").checkpoint()
+    links = linked.select(F.col("component").alias("a"), F.col("node").alias("b")).union(similar_pairs(rest, docs, shingle, percent))
     same = signed.where("id is not null and n_shingles > 0").join(classes.select("set_key", "first"), "set_key")
     edges = links.union(same.where("id <> first").select("first", "id"))
     groups = connected_components(edges)
