@@ -1,12 +1,10 @@
 """Find benchmark items in documents, also with words changed, added or left out.
 
-Windows of documents and items are embedded by a random walk (Chakraborty,
-Goldenberg and Koucky, 2016): each step writes the word at hand, and a random
-function of step and word decides whether to move on. Texts a few edits apart
-fall back into step, so a small edit distance becomes a small Hamming
-distance, for which sampled places of the embedding serve as hash keys.
-Several walks and samples reach the wanted recall. Each hit is then confirmed
-by the exact edit distance between the item and the words around it.
+If an item may have up to k words changed, added or dropped and is cut into
+k + 1 pieces, one piece at least stands unchanged wherever the item does. So
+every run of words of a document is looked up among the pieces, and each hit is
+confirmed by the exact edit distance between the item and the words around it.
+No item within the distance is missed.
 """
 
 from __future__ import annotations
@@ -20,39 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.llm.words import chunks, find_words, lower_case, mix, seeds, word_hashes
+from roadtally.llm.words import chunks, find_words, lower_case, run_hashes, word_hashes
 from roadtally.session import ship_package
 
-WINDOW_SIZES = (5, 10, 20, 40)   # words; an item uses the largest size up to half of its own
-STRIDE = 4                       # documents are probed at every fourth word, items at every word
-WALKS = 4
-SAMPLED = 4                      # places of the embedding in a key
 SIMILARITY = 0.8
 BLOCK_CHARS = 16 << 20           # characters of benchmark items looked for at once
 
 
-def walk_keys(hashes: np.ndarray, starts: np.ndarray, sizes: tuple[int, ...]) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(window size, walk, key of the window at each start) for all sizes and walks.
-
-    ``hashes`` ends with values that stand for the end of the text.
-    """
-    last = len(hashes) - 1
-    for walk in range(WALKS):
-        random = seeds(3 * max(sizes) // 2 + 1, 100 + walk) | np.uint64(1)
-        tapped = {size: set(np.unique(np.linspace(0, 3 * size // 2, SAMPLED + walk % 2).astype(int) + (walk > 1))
-                            .tolist()[:SAMPLED + 1]) for size in sizes}
-        keys = {size: np.full(len(starts), size, np.uint64) for size in sizes}
-        at = starts.copy()
-        for step in range(3 * max(sizes) // 2 + 2):
-            word = hashes[np.minimum(at, last)]
-            for size in sizes:
-                if step in tapped[size]:
-                    keys[size] = mix(keys[size] * np.uint64(31) + word)
-            at += ((word * random[step % len(random)]) >> np.uint64(63)).astype(np.int64)
-        for size in sizes:
-            yield size, walk, keys[size]
-
-
 def edits_in(pattern: list[int], text: list[int]) -> int:
     """The least number of words to change, add or drop to find ``pattern`` somewhere in ``text``.
 
@@ -84,54 +56,51 @@ class Leak(NamedTuple):
 
 
 class ItemIndex:
-    """Benchmark items by the keys of their windows."""
+    """Benchmark items by the hashes of their pieces."""
 
     def __init__(self, items: pa.Array, similarity: float):
         words = lower_case(find_words(items))
         hashes = word_hashes(words)
         self.items = [hashes[a:b] for a, b in zip(words.first, words.first[1:])]
         self.similarity = similarity
-        self.sizes = tuple(s for s in WINDOW_SIZES if any(_window_size(len(i)) == s for i in self.items))
-        found = []
+        found = defaultdict(list)
         for number, item in enumerate(self.items):
-            size = _window_size(len(item))
-            if size:
-                starts = np.arange(len(item) - size + 1)
-                for _, walk, keys in walk_keys(np.r_[item, np.uint64(0)], starts, (size,)):
-                    found.append(np.stack([mix(keys + np.uint64(walk)).view(np.int64), np.full(len(keys), number), starts]))
-        self.entries = np.concatenate(found, 1) if found else np.zeros((3, 0), np.int64)
-        self.entries = self.entries[:, np.argsort(self.entries[0], kind="stable")]
+            pieces = min(self.most_edits(len(item)) + 1, len(item))
+            cuts = [len(item) * piece // pieces for piece in range(pieces + 1)] if pieces else []
+            for low, high in zip(cuts, cuts[1:]):
+                found[high - low].append((run_hashes(item[low:high], high - low).view(np.int64)[0], number, low))
+        self.pieces = {size: np.array(sorted(rows), np.int64).T for size, rows in found.items()}
+
+    def most_edits(self, words: int) -> int:
+        """How many words of an item of so many may differ."""
+        return int(words * (1 - self.similarity) + 1e-9)
 
     def leaks(self, texts: pa.Array) -> list[Leak]:
         """The items that each text holds, with the fewest edits seen."""
         words = lower_case(find_words(texts))
-        if not len(words.start) or not self.sizes:
+        if not len(words.start) or not self.pieces:
             return []
         hashes = word_hashes(words)
-        place = np.arange(len(hashes)) - np.repeat(words.first[:-1], np.diff(words.first))
-        starts = np.flatnonzero(place % STRIDE == 0)
-        keys = self.entries[0]
+        text_of = words.texts()
         hits = []
-        for _, walk, own in walk_keys(np.r_[hashes, np.uint64(0)], starts, self.sizes):
-            own = mix(own + np.uint64(walk)).view(np.int64)
+        for size, (keys, numbers, places) in self.pieces.items():
+            own = run_hashes(hashes, size).view(np.int64)
             low = np.searchsorted(keys, own)
             found = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == own)
             count = np.searchsorted(keys, own[found], "right") - low[found]
             entry = np.repeat(low[found] - np.cumsum(count) + count, count) + np.arange(count.sum())
-            hits.append(np.stack([np.repeat(starts[found], count) - self.entries[2][entry], self.entries[1][entry],
-                                  np.repeat(starts[found], count)]))
+            start = np.repeat(found, count)
+            hits.append(np.stack([text_of[start], numbers[entry], start - places[entry]]))
         hits = np.concatenate(hits, 1)
-        text_of = words.texts()
         best: dict[tuple[int, int], Leak] = {}
-        for begin, number, start in np.unique(hits, axis=1).T.tolist():
-            text = int(text_of[start])
+        for text, number, begin in np.unique(hits, axis=1).T.tolist():
             known = best.get((text, number))
             if known and not known.edits:
                 continue
             item = self.items[number]
             size = len(item)
             low, high = int(words.first[text]), int(words.first[text + 1])
-            most = int(size * (1 - self.similarity) + 1e-9)
+            most = self.most_edits(size)
             if begin >= low and np.array_equal(hashes[begin:min(begin + size, high)], item):
                 edits = 0
             else:
@@ -141,10 +110,6 @@ class ItemIndex:
         return list(best.values())
 
 
-def _window_size(words: int) -> int:
-    return max((s for s in WINDOW_SIZES if s <= max(words / 2, min(words, WINDOW_SIZES[0]))), default=0)
-
-
 def _blocks(benchmark: DataFrame, item_column: str, text_column: str) -> Iterator[pa.Table]:
     """The items in blocks of bounded size: their ids and texts."""
     items = benchmark.select(F.col(item_column).alias("item"), F.col(text_column).alias("text")).where("text is not null")
@@ -159,8 +124,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     """One row per document and benchmark item that it holds: the ids, edits, and similarity.
 
     An item is held if at most 1 - ``similarity`` of its words have to be
-    changed, added or dropped; letters A-Z count as lower case. Items of fewer
-    than five words can't be told from ordinary text and are not looked for.
+    changed, added or dropped; letters A-Z count as lower case. So items of
+    fewer than five words are found word for word only, at the default.
     Null texts hold nothing; repeated documents and items each get their rows.
     The benchmark is read in blocks of bounded size, each sent to all tasks;
     documents aren't shuffled.
