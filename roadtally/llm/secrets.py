@@ -119,13 +119,17 @@ def mask_live_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: s
     spans = secret_spans(docs, id_column, text_column, owner_column)
     live = (spans.select(F.col(id_column).alias("masked_id"), F.expr("filter(secrets, s -> s.live)").alias("masked_spans"))
             .where("size(masked_spans) > 0").dropDuplicates(["masked_id"]))
-    # From the last span to the first, so that earlier places stay valid.
+    # Text is taken over up to each value; one that overlaps the value before only extends what is left out.
+    whole = F.col(text_column)
+    places = F.array_sort(F.transform("masked_spans", lambda s: F.struct(s["value_start"], s["value_end"])))
     text = F.aggregate(
-        F.reverse("masked_spans"), F.struct(F.col(text_column).alias("text"), F.lit(2**62).alias("from")),
-        lambda a, s: F.when(s["value_end"] <= a["from"], F.struct(
-            F.concat(F.substring(a["text"], F.lit(1), s["value_start"].cast("int")), F.lit(mask),
-                     F.substring(a["text"], (s["value_end"] + 1).cast("int"), F.lit(2**31 - 1))).alias("text"),
-            s["value_start"].alias("from"))).otherwise(a), lambda a: a["text"])
+        places, F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("upto")),
+        lambda a, s: F.struct(
+            F.when(s["value_start"] < a["upto"], a["text"]).otherwise(F.concat(
+                a["text"], F.substring(whole, (a["upto"] + 1).cast("int"), (s["value_start"] - a["upto"]).cast("int")),
+                F.lit(mask))).alias("text"),
+            F.greatest(a["upto"], s["value_end"]).alias("upto")),
+        lambda a: F.concat(a["text"], F.substring(whole, (a["upto"] + 1).cast("int"), F.lit(2**31 - 1))))
     joined = docs.join(live, docs[id_column] == live["masked_id"], "left")
     return joined.withColumn(text_column, F.when(F.col("masked_id").isNull(), F.col(text_column)).otherwise(text)).select(
         *docs.columns)
