@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.llm.decontamination import benchmark_leaks
+from roadtally.llm.fingerprints import similar_fingerprints
 from roadtally.llm.languages import held_out, identify_languages, language_profiles
 from roadtally.llm.licenses import license_notices
 from roadtally.llm.near_duplicates import near_duplicates
+from roadtally.llm.phrases import strongest_phrases
 from roadtally.llm.quality_rules import judge_quality
+from roadtally.llm.ranking import best_documents
 from roadtally.llm.repeated_passages import remove_repeated_passages
 from roadtally.llm.secrets import secret_spans
 from roadtally.llm.source_mix import mix_sources
@@ -104,3 +107,18 @@ def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     key = spark.conf.get("spark.roadtally.surrogate.key", None)
     return replace_personal_data(_documents(spark, folder), key.encode() if key else os.urandom(32))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the first document of its group of close ones."""
+    return similar_fingerprints(_documents(spark, folder))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each item of ``benchmark.parquet`` best, ranked by their common terms."""
+    return best_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to four words."""
+    return strongest_phrases(_documents(spark, folder))
