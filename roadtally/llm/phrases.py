@@ -28,7 +28,8 @@ BEST = 2000             # phrases listed for each language
 LEAST = 30              # occurrences of a phrase
 LONGEST = 4             # words of a phrase
 UNIT = 2_000_000        # a phrase whose parts never occur without it scores half of it
-FILTER_BITS = 27        # a filter has 2 ** 27 bits, 16 MB
+FILTER_BITS = 26        # a filter has 2 ** 26 bits, 8 MB
+TOGETHER = 1 << 19      # bytes of text whose phrases are counted at once
 
 BREAKS = np.zeros(256, bool)
 BREAKS[[*b".,;:!?\n\v\f\r"]] = True
@@ -122,7 +123,7 @@ def count_phrases(docs: DataFrame, sizes: list[int], wanted: Callable[[int, Call
     all runs of k words. A null phrase has the number of all words.
     """
     def count(batches):
-        for part in chunks(batches):
+        for part in chunks(batches, limit=TOGETHER):
             names = part.column("lang").dictionary_encode()
             langs = np.array([_lang_key(x) for x in names.dictionary.to_pylist()], np.uint64)
             pieces = find_pieces(part.column("text"), names.indices.to_numpy())
