@@ -100,6 +100,11 @@ def parse_purchase_date(col: Column) -> Column:
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+def is_calendar_date(text: Column) -> Column:
+    """True for a YYYY-MM-DD text that names a day which exists; never null."""
+    return F.coalesce(text.rlike(ISO_DATE) & F.try_to_date(text, "yyyy-MM-dd").isNotNull(), F.lit(False))
+
+
 def quarter_label(iso_date: Column) -> Column:
     """'YYYYQn' of an ISO date text."""
     d = F.try_to_date(iso_date, "yyyy-MM-dd")

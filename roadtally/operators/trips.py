@@ -45,11 +45,12 @@ def latest_uploads(rows: DataFrame, key: str = "source_key", stamp: str = "arriv
 
 def one_row_per_key(rows: DataFrame, keys=("source_key", "row_index")) -> DataFrame:
     """One row per key: where an upload holds different rows for the same
-    sheet row, the most complete one (most filled cells) is kept, ties going
-    to the greatest values, so the choice never depends on row order."""
+    sheet row, the one with most filled ``raw_`` cells is kept (empty text isn't
+    filled), ties going to the greatest values, so the choice never depends on
+    row order."""
     keys = list(keys)
     others = [c for c in rows.columns if c not in keys]
-    filled = sum((F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in others), F.lit(0))
+    filled = sum((F.when(F.col(c).cast("string") != "", 1).otherwise(0) for c in others if c.startswith("raw_")), F.lit(0))
     row = F.struct(*[F.col(c) for c in others])
     best = F.max_by(row, F.struct(filled.alias("filled"), row.alias("row")))
     return rows.groupBy(*keys).agg(best.alias("_best")).select(

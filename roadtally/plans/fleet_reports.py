@@ -29,8 +29,8 @@ def current_trips(trips: DataFrame) -> DataFrame:
 
 
 def dated_legs(trips: DataFrame) -> DataFrame:
-    """Legs of trips whose date is an ISO date, with the date's quarter."""
-    legs = A.trip_legs(trips.filter(F.col("raw_Date").rlike(X.ISO_DATE)))
+    """Legs of trips whose date is an ISO date of the calendar, with the date's quarter."""
+    legs = A.trip_legs(trips.where(X.is_calendar_date(F.col("raw_Date"))))
     return legs.withColumn("quarter", X.quarter_label(F.col("raw_Date")))
 
 
@@ -231,9 +231,9 @@ def quarter_amendments(spark: SparkSession, folder: str) -> DataFrame:
     # A workbook's runs are few, whatever the number of its trips.
     runs = trips.select("source_key", "processed_at").distinct().withColumn(
         "replaced_at", F.lead("processed_at").over(Window.partitionBy("source_key").orderBy("processed_at")))
-    dated = distinct_rows(trips.where(F.col("raw_Date").rlike(X.ISO_DATE)))
+    dated = distinct_rows(trips.where(X.is_calendar_date(F.col("raw_Date"))))
     legs = A.trip_legs(dated, extra=("processed_at",)).join(runs, ["source_key", "processed_at"])
-    deadline = F.date_format(F.last_day(F.add_months(F.trunc("raw_Date", "quarter"), 3)), "yyyy-MM-dd")
+    deadline = F.date_format(F.last_day(F.add_months(F.trunc(F.try_to_date("raw_Date", "yyyy-MM-dd"), "quarter"), 3)), "yyyy-MM-dd")
     in_return = (F.col("processed_at") <= deadline) & (F.col("replaced_at").isNull() | (F.col("replaced_at") > deadline))
     km = F.col("jurisdiction_distance")
     totals = legs.groupBy(X.quarter_label(F.col("raw_Date")).alias("quarter"), "Jurisdiction").agg(

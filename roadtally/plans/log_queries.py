@@ -106,29 +106,34 @@ def build_trips(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_by_source(spark, dest, schemas.INGESTED_TRIPS)
 
 
+def _with_issues(rows: DataFrame) -> DataFrame:
+    checks = [("raw_Date", TR.date_problem(F.col("raw_Date")))]
+    checks += [(raw, X.plain_decimal(F.col(raw)).isNull()) for raw, _ in TR.MEASURES]
+    return rows.withColumn("issues", issues_array(checks))
+
+
 def log_row_issues(rows: DataFrame) -> DataFrame:
     """Log rows whose date, distance or odometer cells cannot be read, with
     the failed columns in a fixed order."""
-    checks = [("raw_Date", TR.date_problem(F.col("raw_Date")))]
-    checks += [(raw, X.plain_decimal(F.col(raw)).isNull()) for raw, _ in TR.MEASURES]
-    flagged = rows.select("source_key", "row_index", "arrived_at", issues_array(checks).alias("issues"))
-    return flagged.filter(F.size("issues") > 0)
+    return _with_issues(rows).where(F.size("issues") > 0).select("source_key", "row_index", "arrived_at", "issues")
 
 
 def validate_log_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Pending log rows whose date, distance or odometer cells cannot be read,
-    written to a quarantine folder."""
+    written to a quarantine folder. The others are ingested as trips."""
     quarantined = run_folder(spark, "unreadable-log-rows")
-    quarantine_log_rows(TR.latest_uploads(_logs(spark, folder)), quarantined)
+    readable = quarantine_log_rows(TR.latest_uploads(_logs(spark, folder)), quarantined)
+    model = TR.stored_reply_model(read_table(spark, folder, "route_replies"))
+    sinks.write_by_source(TR.build_trips(readable, route_model=model), run_folder(spark, "validated-trips"))
     return spark.read.parquet(quarantined)
 
 
 def quarantine_log_rows(rows: DataFrame, path: str) -> DataFrame:
     """Write unreadable log rows to the quarantine folder ``path``; return
-    the others, which continue to ingest."""
-    from roadtally.operators.purchases import quarantine
-
-    return quarantine(log_row_issues(rows), rows, ["source_key", "row_index", "arrived_at"], path)
+    the others, which continue to ingest. Each row is judged by its own cells,
+    also where an upload holds two rows for one row of the sheet."""
+    log_row_issues(rows).write.mode("append").parquet(path)
+    return _with_issues(rows).where(F.size("issues") == 0).drop("issues")
 
 
 def unresolved_place_ends(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,50 +30,90 @@ def _as_trips(raw: DataFrame) -> DataFrame:
                         else F.col(f.name) for f in schemas.TRIPS.fields])
 
 
-def _split_kinds(batches):
+def _split_forms(batches):
+    """For each file: the form of its split, and the provinces of a struct."""
     import pandas as pd
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
+    import pyarrow.types as pt
 
     for pdf in batches:
-        kinds = []
+        forms, names = [], []
         for uri in pdf["file"]:
             fs, path = pafs.FileSystem.from_uri(uri if "://" in uri else uri.replace("file:", "file://", 1))
-            field = pq.read_schema(path, filesystem=fs).field("jurisdiction_breakdown")
-            kinds.append("struct" if str(field.type).startswith("struct") else "other")
-        yield pd.DataFrame({"file": pdf["file"], "kind": kinds})
-
-
-def scan_trips(spark: SparkSession, path: str) -> DataFrame:
+            held = pq.read_schema(path, filesystem=fs)
+            at = held.get_field_index("jurisdiction_breakdown")
+            kind = held.field(at).type if at >= 0 else None
+            is_struct = kind is not None and pt.is_struct(kind)
+            forms.append("none" if kind is None or pt.is_null(kind) else "struct" if is_struct else "map")
+            names.append([field.name for field in kind] if is_struct else None)
+        yield pd.DataFrame({"file": pdf["file"], "form": forms, "names": names})
+
+
+def _readable_together(structs: dict[tuple[str, ...], list[str]], case_sensitive: bool) -> list[tuple[list[str], list[str]]]:
+    """(provinces, files) of each scan: one, unless provinces are spelled alike but for their case."""
+    scans: list[tuple[dict[str, str], list[str]]] = []
+    for names, files in sorted(structs.items()):
+        own = {name if case_sensitive else name.lower(): name for name in names}
+        if len(own) < len(names):
+            raise ValueError(f"{files[0]} has provinces that differ only in case; set spark.sql.caseSensitive to read it")
+        for known, others in scans:
+            if all(known.get(key, name) == name for key, name in own.items()):
+                known.update(own)
+                others.extend(files)
+                break
+        else:
+            scans.append((own, list(files)))
+    return [(sorted(known.values()), files) for known, files in scans]
+
+
+def scan_trips(spark: SparkSession, path: str, run_date: str | None = None) -> DataFrame:
     """Read trips written by any ingest run, whatever form their split has.
 
     Trip files written by older ingests store ``jurisdiction_breakdown`` as a
     struct holding only that file's provinces; newer ones store a map. The
-    two forms cannot be merged into one schema, so the files' footers are
-    read first (in parallel, one small row per file), struct files are read
-    together with schema merging so no file's provinces vanish, and the
-    split always comes back as ``map<string,double>`` of non-null fields.
+    files' footers are read first (in parallel, one small row per file), then
+    all files of a form in one scan, so no file's provinces vanish. Columns
+    that name folders (``source_key=...``, ``processed_at=...``) are read as
+    text. The split always comes back as ``map<string,double>`` of non-null
+    fields. With ``run_date``, only trips with that ``processed_at`` are read,
+    and folders of other dates aren't opened.
     """
     from roadtally.session import ship_package
 
-    files = spark.read.parquet(path).inputFiles()
+    files = spark.read.schema(schemas.TRIPS).parquet(path).inputFiles()
+    if run_date is not None:
+        dates = {f: re.search(r"/processed_at=([^/]*)/", unquote(f)) for f in files}
+        files = [f for f in files if not dates[f] or unquote(dates[f][1]) == run_date]
     if not files:
         return spark.createDataFrame([], schemas.TRIPS)
     ship_package(spark)
     listing = spark.createDataFrame([(f,) for f in files], "file string")
-    kinds = listing.repartition(max(1, min(len(files) // 64, 256))).mapInPandas(
-        _split_kinds, "file string, kind string").collect()
-    structs = [r.file for r in kinds if r.kind == "struct"]
-    others = [r.file for r in kinds if r.kind != "struct"]
-    parts = []
-    if structs:
-        parts.append(_as_trips(spark.read.option("mergeSchema", "true").parquet(*structs)))
-    if others:
-        parts.append(_as_trips(spark.read.parquet(*others)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    forms = listing.repartition(max(1, min(len(files) // 64, 256))).mapInPandas(
+        _split_forms, "file string, form string, names array<string>").collect()
+
+    def scan(split: T.DataType | None, chosen: list[str]) -> DataFrame:
+        fields = [T.StructField(f.name, split) if f.name == "jurisdiction_breakdown" else f
+                  for f in schemas.TRIPS.fields if split is not None or f.name != "jurisdiction_breakdown"]
+        reader = spark.read.schema(T.StructType(fields))
+        if any("=" in f.rsplit("/", 2)[-2] for f in chosen):
+            reader = reader.option("basePath", path)
+        # Paths are read as patterns, so characters with a meaning there are escaped.
+        found = reader.parquet(*[re.sub(r"([{}\[\]*?\\])", r"\\\1", unquote(f)) for f in chosen])
+        if split is None:
+            found = found.withColumn("jurisdiction_breakdown", F.lit(None))
+        return _as_trips(found if run_date is None else found.where(F.col("processed_at") == run_date))
+
+    parts, structs = [], defaultdict(list)
+    for form, split in (("map", schemas.TRIPS["jurisdiction_breakdown"].dataType), ("none", None)):
+        if chosen := [r.file for r in forms if r.form == form]:
+            parts.append(scan(split, chosen))
+    for r in forms:
+        if r.form == "struct":
+            structs[tuple(r.names)].append(r.file)
+    for names, chosen in _readable_together(structs, spark.conf.get("spark.sql.caseSensitive") == "true"):
+        parts.append(scan(T.StructType([T.StructField(n, T.DoubleType()) for n in names]), chosen))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def breakdown_to_map(df: DataFrame, name: str):
@@ -101,4 +146,4 @@ def scan_run_date(spark: SparkSession, path: str, run_date: str) -> DataFrame:
     The filter on ``processed_at`` reaches the Parquet scan, so row groups and,
     for a table partitioned by ``processed_at``, whole folders are skipped.
     """
-    return scan_trips(spark, path).filter(F.col("processed_at") == F.lit(run_date))
+    return scan_trips(spark, path, run_date)

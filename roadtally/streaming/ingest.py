@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadtally import schemas
 from roadtally.operators import receipts as R
 from roadtally.operators.notifications import current_files, notification_records
-from roadtally.operators.trips import build_trips
+from roadtally.operators.trips import build_trips, latest_uploads
 from roadtally.sources import sinks
 from roadtally.sources.files import path_exists
 
@@ -76,24 +76,23 @@ def ingest_fuel_stream(receipt_blocks: DataFrame, dest: str, state: str, checkpo
     """Ingest extraction responses as they arrive into per-document purchases.
 
     ``receipt_blocks`` is a streaming DataFrame of responses (the
-    ``receipt_blocks`` schema). Every image keeps its newest arrival: the
-    batch's documents are merged with their stored images (``state``, one
-    folder per document), renumbered, cleaned and their purchases rewritten
-    in ``dest``. With ``totals``, the daily litres per vehicle, date and
-    jurisdiction are kept up to date by applying each batch's change (see
-    ``update_daily_totals``). Replaying a batch gives the same state,
+    ``receipt_blocks`` schema). ``dest`` holds each document's purchases as of
+    its latest arrival, which replaces all earlier ones, also those of images
+    that the document no longer has. ``state`` keeps every image at its newest
+    arrival, one folder per document. With ``totals``, the daily litres per vehicle, date and
+    jurisdiction are kept up to date over all these images by applying each
+    batch's change (see ``update_daily_totals``). Replaying a batch gives the same state,
     purchases and totals.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         old = _stored_images(batch, state)
         merged = _merge_images(batch, old)
-        new_purchases = R.build_fuel(merged)
         if totals:
             old_purchases = R.build_fuel(old) if old is not None else None
-            update_daily_totals(old_purchases, new_purchases, totals, batch_id)
+            update_daily_totals(old_purchases, R.build_fuel(merged), totals, batch_id)
         sinks.write_by_source(merged, state)
-        sinks.write_by_source(new_purchases, dest)
+        sinks.write_by_source(R.build_fuel(latest_uploads(merged, distinct=False)), dest)
 
     return _start(receipt_blocks, handle, checkpoint, available_now, interval)
 

@@ -121,9 +121,7 @@ def test_quarantine_and_quarter_folders(spark, sf0001):
     passing = quarantine_log_rows(logs, os.path.join(root, "logs"))
     held = spark.read.parquet(os.path.join(root, "logs"))
     assert held.count() == log_row_issues(logs).count()
-    assert passing.count() + logs.join(held.select("source_key", "row_index", "arrived_at").distinct(),
-                                       ["source_key", "row_index", "arrived_at"], "left_semi").count() \
-        == logs.count()
+    assert passing.count() + held.count() == logs.count()
     fuel = read_table(spark, sf0001, "purchases")
     ok = quarantine(purchase_issues(fuel), fuel, ["source_key", "receipt_index"], os.path.join(root, "fuel"))
     assert ok.filter(F.col("PurchaseDate").isNull()).count() == 0
