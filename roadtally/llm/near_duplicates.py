@@ -6,15 +6,16 @@ order they stand next to each other. Candidates are neighbours in that order
 and, within a region of equal prefixes, the region's smallest document, which
 ties large groups of copies together without listing their pairs. Candidates
 are confirmed on the documents' full sets. Documents that share a region but
-are not yet linked, directly or over others, are then compared in full; where
-too many of them meet, the region is first divided by the later values.
+are not yet linked, directly or over others, are then compared within tasks:
+first by their signatures, and those that may be similar by their full sets.
+Large regions are cut into parts, of which every two meet in a task of their
+own, and only links that join groups leave it.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ from roadtally.session import checkpoint_root, ship_package
 TREES = 16          # sorted orders
 DEPTH = 8           # MinHash values of a signature
 LEAST_DEPTH = 4     # shared values that make a neighbour a candidate
-CROWD = 64          # unlinked pairs for each document of a region, above which it is divided
+SIGNED = 512        # documents of a region whose signatures are compared in one task, about
+SHINGLED = 1 << 19  # and word runs of those whose sets are
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -107,26 +109,88 @@ def candidates(shared: DataFrame, least_depth: int = LEAST_DEPTH) -> DataFrame:
     return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def unlinked_pairs(shared: DataFrame, groups: DataFrame, depth: int = DEPTH, least_depth: int = LEAST_DEPTH,
-                   crowd: int = CROWD) -> DataFrame:
-    """Pairs (a, b), a < b, that share a region of shared_regions but no component of ``groups``."""
+def _meetings(rows: DataFrame, weight: str, most: int) -> DataFrame:
+    """``rows`` of regions dealt to tasks (tree, region, low, high) so that every two of a region meet.
+
+    A region whose ``weight`` is above ``most`` is cut into parts; ``part`` is a row's own.
+    """
+    sizes = rows.groupBy("tree", "region").agg(F.ceil(F.sum(weight) / most).cast("int").alias("parts"))
+    dealt = rows.join(sizes, ["tree", "region"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    other = F.explode(F.expr("sequence(0, parts - 1)"))
+    return dealt.select("*", other.alias("other")).withColumn("low", F.least("part", "other")).withColumn(
+        "high", F.greatest("part", "other")).drop("other", "parts")
+
+
+def likely_pairs(table: pa.Table, trees: int, depth: int, least_depth: int, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of rows in different components whose signatures suggest that they are similar enough.
+
+    Two sets ``percent`` % alike share that part of their values on average;
+    five standard deviations less are allowed. Rows that meet in several trees
+    are paired in the first, those of two parts of a region where both meet.
+    """
+    count = table.num_rows
+    values = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(count, trees * depth)
+    prefixes = values.reshape(count, trees, depth)[:, :, :least_depth]
+    component = table["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+    part = table["part"].to_numpy()
+    tree, crossing = table["tree"][0].as_py(), table["low"][0].as_py() != table["high"][0].as_py()
+    share = percent / 100
+    least = trees * depth * share - 5 * (trees * depth * share * (1 - share)) ** 0.5
+    for low in range(0, count, 32):
+        own = slice(low, low + 32)
+        wanted = (np.arange(count) > np.arange(count)[own, None]) & (component != component[own, None])
+        if crossing:
+            wanted &= part != part[own, None]
+        a, b = np.nonzero(wanted)
+        alike = (values[a + low] == values[b]).sum(1) >= least
+        a, b = a[alike] + low, b[alike]
+        first = (prefixes[a] == prefixes[b]).all(2).argmax(1) == tree
+        yield a[first], b[first]
+
+
+def remaining_links(shared: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame, shingle: int, percent: int,
+                    trees: int = TREES, depth: int = DEPTH, least_depth: int = LEAST_DEPTH) -> DataFrame:
+    """Links (a, b) that join what shares a region of shared_regions but no component of ``groups``.
+
+    ``classes`` has (id, n_shingles, signature) of all that ``shared`` names.
+    """
+    kind = docs.schema["id"].dataType.simpleString()
     rows = shared.join(groups, shared["id"] == groups["node"], "left").select(
-        "tree", "label", "id", F.coalesce("component", "id").alias("component"))
-    found = []
-    for values in range(least_depth, depth + 1):
-        rows = rows.withColumn("region", F.expr(f"substring(label, 1, {2 * values})"))
-        mixed = (rows.groupBy("tree", "region", "component").agg(F.count("*").alias("n")).groupBy("tree", "region")
-                 .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("linked")).where("n * n > linked"))
-        crowded = F.expr(f"n * n - linked > {2 * crowd} * n") if values < depth else F.lit(False)
-        rows = rows.join(mixed.select("tree", "region", crowded.alias("crowded")), ["tree", "region"]).checkpoint()
-        left = rows.where("not crowded").select("tree", "region", F.col("id").alias("a"), F.col("component").alias("of_a"))
-        right = rows.where("not crowded").select("tree", "region", F.col("id").alias("b"), F.col("component").alias("of_b"))
-        found.append(left.join(right, ["tree", "region"]).where("of_a < of_b").select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-        rows = rows.where("crowded").drop("region", "crowded")
-        if rows.isEmpty():
-            break
-    return reduce(DataFrame.union, found).distinct()
+        "tree", F.expr(f"substring(label, 1, {2 * least_depth})").alias("region"), "id", F.coalesce("component", "id").alias("component"))
+    mixed = rows.groupBy("tree", "region").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+    rows = rows.join(mixed.select("tree", "region"), ["tree", "region"]).join(classes, "id").withColumn("one", F.lit(1)).checkpoint()
+    meeting = ["tree", "region", "low", "high"]
+
+    def promising(table: pa.Table) -> pa.Table:
+        found = [np.concatenate(pair) for pair in likely_pairs(table, trees, depth, least_depth, percent)]
+        places = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+        return table.select(["tree", "region", "id"]).take(pa.array(places.astype(np.int64)))
+
+    chosen = _meetings(rows, "one", SIGNED).groupBy(*meeting).applyInArrow(
+        promising, f"tree int, region binary, id {kind}").distinct().checkpoint()
+
+    def sets(batches):
+        for part in chunks(batches):
+            held = [own.tobytes() for own in shingle_sets(part.column("text"), shingle)]
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(held, pa.binary())], ["id", "runs"])
+
+    def joining(table: pa.Table) -> pa.Table:
+        runs = [np.frombuffer(own.as_py(), np.uint64) for own in table["runs"]]
+        group = table["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+        left, right = [], []
+        for pairs in likely_pairs(table, trees, depth, least_depth, percent):
+            for a, b in zip(*(side.tolist() for side in pairs)):
+                if group[a] != group[b]:
+                    both = len(np.intersect1d(runs[a], runs[b], assume_unique=True))
+                    if 100 * both >= percent * (len(runs[a]) + len(runs[b]) - both):
+                        group[group == group[b]] = group[a]
+                        left.append(a)
+                        right.append(b)
+        return pa.table({"a": table["id"].take(pa.array(left, pa.int64())), "b": table["id"].take(pa.array(right, pa.int64()))})
+
+    texts = docs.join(chosen.select("id").distinct(), "id", "left_semi").select("id", "text").mapInArrow(sets, f"id {kind}, runs binary")
+    held = rows.join(chosen, ["tree", "region", "id"], "left_semi").join(texts, "id")
+    return _meetings(held, "n_shingles", SHINGLED).groupBy(*meeting).applyInArrow(joining, f"a {kind}, b {kind}")
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -167,12 +231,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     signed = signatures(docs, shingle).checkpoint()
     classes = (signed.where("id is not null and n_shingles > 0").groupBy("set_key")
-               .agg(F.min("id").alias("first"), F.first("signature").alias("signature")))
+               .agg(F.min("id").alias("first"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")))
     shared = shared_regions(classes.select(F.col("first").alias("id"), "signature"))
     pairs = candidates(shared).checkpoint()
     linked = connected_components(similar_pairs(pairs, docs, shingle, percent))
-    rest = unlinked_pairs(shared, linked).join(pairs, ["a", "b"], "left_anti").checkpoint()
-    links = linked.select(F.col("component").alias("a"), F.col("node").alias("b")).union(similar_pairs(rest, docs, shingle, percent))
+    rest = remaining_links(shared, linked, classes.select(F.col("first").alias("id"), "n_shingles", "signature"), docs, shingle, percent)
+    links = linked.select(F.col("component").alias("a"), F.col("node").alias("b")).union(rest)
     same = signed.where("id is not null and n_shingles > 0").join(classes.select("set_key", "first"), "set_key")
     edges = links.union(same.where("id <> first").select("first", "id"))
     groups = connected_components(edges)
