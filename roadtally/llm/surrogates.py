@@ -24,12 +24,18 @@ PATTERNS = {
     "phone": re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<!\w)\+\d(?:[ .-]?\d){7,13}(?!\d)"),
     "card": re.compile(r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"),
 }
-# Given names by script and gender, and family names by script; a name is a known given name, then a capitalised word.
+# Common given names by script and gender, and family names by script; a name is a known given name, then a capitalised word.
 GIVEN_NAMES = {
-    ("latin", "f"): "Anna Clara Emma Julia Laura Maria Marie Nina Paula Sofia".split(),
-    ("latin", "m"): "Carlos David Felix Jean Lucas Martin Paul Peter Robert Thomas".split(),
-    ("cyrillic", "f"): "Анна Елена Ирина Мария Ольга".split(),
-    ("cyrillic", "m"): "Алексей Иван Михаил Павел Сергей".split(),
+    ("latin", "f"): """Alice Amy Ana Andrea Angela Anna Anne Barbara Camille Carmen Caroline Charlotte Chiara Christina Clara
+        Claire Elena Elizabeth Emily Emma Eva Fatima Giulia Hannah Helen Ingrid Isabel Jane Jennifer Jessica Joan Julia Karen Kate
+        Katharina Laura Linda Lisa Lucia Margaret Maria Marie Mary Michelle Monica Nancy Nina Olivia Patricia Paula Rachel Sandra
+        Sara Sarah Sofia Sophie Susan Teresa Ursula Victoria""".split(),
+    ("latin", "m"): """Adam Ahmed Alexander Andrew Anthony Antonio Benjamin Brian Carlos Charles Christian Christopher Daniel David
+        Edward Eric Felix Francisco Frank Franz Gary George Giovanni Hans Henry Hugo Jack Jacques James Jason Jean Jeffrey John
+        Jonathan Jose Joseph Juan Kevin Klaus Lars Lucas Luis Marco Mark Martin Matthew Michael Miguel Mohamed Nicholas Oliver Pablo
+        Patrick Paul Pedro Peter Philip Pierre Richard Robert Samuel Simon Stefan Stephen Steven Thomas Timothy Walter William""".split(),
+    ("cyrillic", "f"): "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
+    ("cyrillic", "m"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей".split(),
 }
 FAMILY_NAMES = {
     "latin": "Bauer Costa Dubois Fischer Garcia Keller Lambert Moreau Navarro Weber".split(),
@@ -69,13 +75,29 @@ def _luhn(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + at % 2), 10)) for at, d in enumerate(reversed(digits))) % 10
 
 
+def identity(kind: str, value: str) -> str:
+    """What two ways to write the same value have in common: a number's digits, of a phone number the last ten."""
+    digits = "".join(filter(str.isdigit, value))
+    return digits[-10:] if kind == "phone" else digits if kind == "card" else value
+
+
+def short_forms(people: dict[str, str]) -> dict[str, str]:
+    """Surrogates of the given and of the family names of ``people`` alone; who comes first has a name they share."""
+    forms: dict[str, str] = {}
+    for name, made in people.items():
+        for old, new in zip(name.split(" ", 1), made.split(" ", 1)):
+            forms.setdefault(old, new)
+    return forms
+
+
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     """A made-up value of the same kind: letters stay letters of their case and script, digits stay digits.
 
     Names keep gender and script, addresses their last domain part, IP numbers
     stay below 256, and a card number with a right check digit gets one again.
+    Later attempts make names and addresses longer, so there is always one left.
     """
-    draw = _numbers(key, kind, value, attempt)
+    draw = _numbers(key, kind, identity(kind, value), attempt)
     if kind == "name":
         script, gender = _GIVEN[value.split(" ")[0]]
         given, family = GIVEN_NAMES[script, gender], FAMILY_NAMES[script]
@@ -84,10 +106,13 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         return f"{given[next(draw) % len(given)]} {family[next(draw) % len(family)]}{''.join(more)}"
     if kind == "ip":
         return ".".join(str(1 + next(draw) % 254) for _ in range(4))
+    if kind == "phone":  # from the right, so a country code changes nothing about the rest
+        return "".join(str(1 + next(draw) % 9) if c.isdigit() else c for c in reversed(value))[::-1]
     body, last = value, ""
     if kind == "email":
         body, dot, last = value.rpartition(".")
         last = dot + last
+        body = "x" * attempt + body
     out = []
     for c in body:
         if c.isdigit():
@@ -104,6 +129,28 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     return "".join(out) + last
 
 
+def replaced(text: str | None, key: bytes, attempts: dict[tuple[str, str], int]) -> tuple[str | None, int]:
+    """A text with surrogates, and their number; ``attempts`` has values, by kind and identity, that were drawn again.
+
+    Where a text has a person's full name, their given or family name alone is replaced as well.
+    """
+    spans = find_personal_data(text)
+    if not spans:
+        return text, 0
+    made = [surrogate(kind, text[a:b], key, attempts.get((kind, identity(kind, text[a:b])), 0)) for a, b, kind in spans]
+    forms = short_forms({text[a:b]: new for (a, b, kind), new in zip(spans, made) if kind == "name"})
+    alone = re.compile(rf"\b(?:{'|'.join(map(re.escape, forms))})\b") if forms else None
+    parts, past, count = [], 0, len(spans)
+    for a, b, new in [*((a, b, new) for (a, b, _), new in zip(spans, made)), (len(text), len(text), "")]:
+        between = text[past:a]
+        if alone:
+            between, more = alone.subn(lambda m: forms[m[0]], between)
+            count += more
+        parts += [between, new]
+        past = b
+    return "".join(parts), count
+
+
 def replace_personal_data(docs: DataFrame, key: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with personal data in the text column replaced, and n_replaced, the number of replacements.
 
@@ -121,7 +168,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_column: str = "doc_id"
 
     def scan(batches):
         for batch in batches:
-            rows = [(at, kind, text[a:b]) for at, text in enumerate(batch.column("text").to_pylist())
+            rows = [(at, kind, identity(kind, text[a:b])) for at, text in enumerate(batch.column("text").to_pylist())
                     for a, b, kind in find_personal_data(text)]
             at, kinds, values = list(zip(*rows)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(at, pa.int64())),
@@ -147,25 +194,21 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_column: str = "doc_id"
         values = drawn.join(clashes.drop("n"), "surrogate", "left").select(
             "kind", "value", (F.col("attempt") + F.when(again, 1).otherwise(0)).alias("attempt"))
     redrawn = uses.join(drawn.where("attempt > 0"), ["kind", "value"]).where("id is not null").groupBy("id").agg(
-        F.collect_list(F.struct("kind", "value", "surrogate")).alias("redrawn")).withColumnRenamed("id", "redrawn_id").checkpoint()
+        F.collect_list(F.struct("kind", "value", "attempt")).alias("_redrawn")).withColumnRenamed("id", "_redrawn_id").checkpoint()
     if redrawn.count() <= BROADCAST_ROWS:
         redrawn = F.broadcast(redrawn)
 
     def replace(batches):
         for batch in batches:
             texts, counts = [], []
-            for text, other in zip(batch.column(text_column).to_pylist(), batch.column("redrawn").to_pylist()):
-                known = {(x["kind"], x["value"]): x["surrogate"] for x in other or ()}
-                spans = find_personal_data(text)
-                parts, past = [], 0
-                for a, b, kind in spans:
-                    parts += [text[past:a], known.get((kind, text[a:b])) or surrogate(kind, text[a:b], key)]
-                    past = b
-                texts.append("".join(parts) + text[past:] if spans else text)
-                counts.append(len(spans))
+            for text, other in zip(batch.column(text_column).to_pylist(), batch.column("_redrawn").to_pylist()):
+                known = {(x["kind"], x["value"]): x["attempt"] for x in other or ()}
+                made, count = replaced(text, key, known)
+                texts.append(made)
+                counts.append(count)
             at = batch.schema.get_field_index(text_column)
-            batch = batch.set_column(at, text_column, pa.array(texts, pa.string())).drop_columns(["redrawn"])
+            batch = batch.set_column(at, text_column, pa.array(texts, pa.string())).drop_columns(["_redrawn"])
             yield batch.append_column("n_replaced", pa.array(counts, pa.int64()))
 
-    joined = docs.join(redrawn, docs[id_column] == F.col("redrawn_id"), "left").drop("redrawn_id")
+    joined = docs.join(redrawn, docs[id_column] == F.col("_redrawn_id"), "left").drop("_redrawn_id")
     return joined.mapInArrow(replace, docs.withColumn("n_replaced", F.lit(0).cast("long")).schema)
