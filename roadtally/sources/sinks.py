@@ -48,3 +48,42 @@ def write_table_jdbc(df: DataFrame, url: str, table: str, properties: dict | Non
 def read_table_jdbc(spark: SparkSession, url: str, table: str,
                     properties: dict | None = None) -> DataFrame:
     return spark.read.jdbc(url, table, properties=dict(properties or {}))
+
+
+def replace_table_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Replace the contents of a relational table with ``df``, all or nothing.
+
+    Rows are first sent to a table of their own, ``<table>_loading``, by all
+    tasks at once. When all have arrived, one transaction empties the table and
+    fills it from there. A load that fails raises its error, drops that table
+    and leaves the earlier rows as they were. The table is made if it isn't there.
+    """
+    spark, loading = df.sparkSession, f"{table}_loading"
+    manager = spark.sparkContext._jvm.java.sql.DriverManager
+    settings = spark.sparkContext._jvm.java.util.Properties()
+    for name, value in (properties or {}).items():
+        settings.setProperty(name, value)
+
+    def run(*statements: str) -> None:
+        connection = manager.getConnection(url, settings)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
+    options = dict(properties or {})
+    df.limit(0).write.mode("append").jdbc(url, table, properties=options)
+    df.limit(0).write.mode("overwrite").jdbc(url, loading, properties=options)
+    try:
+        df.write.mode("append").jdbc(url, loading, properties=options)
+        dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+        names = ", ".join(dialect.quoteIdentifier(name) for name in df.columns)
+        run(f"DELETE FROM {table}", f"INSERT INTO {table} ({names}) SELECT {names} FROM {loading}")
+    finally:
+        run(f"DROP TABLE {loading}")
