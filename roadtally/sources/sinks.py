@@ -2,9 +2,11 @@
 
 A per-source output is a Hive-style partition ``source_key=<file>`` written in
 dynamic-overwrite mode: a write replaces exactly the sources it contains and
-leaves every other source's files alone, in one job commit. A rebalance hint
-lets adaptive execution split a very large source over several writers
-instead of handing it to one task.
+leaves every other source's files alone, in one job commit. Sources are dealt to as
+many tasks as the session shuffles to: opening a file takes longer than filling
+it, so adaptive execution, which joins small partitions by their bytes, would
+leave all of them to a few writers. A source is one uploaded file, which bounds
+what a task writes at once.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ def write_by_source(df: DataFrame, path: str, key: str = "source_key") -> None:
     Rerunning with a source's new rows replaces only that source's output;
     a DataFrame without rows writes nothing and removes nothing.
     """
-    (df.hint("rebalance", key).write.mode("overwrite")
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(tasks, key).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(key).parquet(path))
 
