@@ -84,14 +84,14 @@ def mix_sources(docs: DataFrame, targets: dict[str, float] | None = None, seed:
     docs = docs.drop("copy")
     rates = repetition_rates(docs, targets, source_column, text_column)
     draws, below = poisson_draws(F.col("rate"))
-    rates = rates.select(F.col("source").alias("rate_source"), "rate", draws.alias("draws"), below.alias("below")).where(
-        "rate > 0").checkpoint()
+    rates = rates.select(F.col("source").alias("_source"), "rate", draws.alias("_draws"), below.alias("_below")).where(
+        "rate > 0").drop("rate").checkpoint()
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    joined = docs.join(rates, docs[source_column].eqNullSafe(F.col("rate_source")))
-    times = poisson_count(F.col("draws"), F.col("below"), F.col(id_column), F.col(text_column), seed=seed)
-    copies = joined.withColumn("copies", times).where("copies > 0").select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    joined = docs.join(rates, docs[source_column].eqNullSafe(F.col("_source")))
+    times = poisson_count(F.col("_draws"), F.col("_below"), F.col(id_column), F.col(text_column), seed=seed)
+    copies = joined.withColumn("_copies", times).where("_copies > 0").select(
+        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
     place = F.xxhash64(F.lit(seed + 1), F.col("copy"), F.col(id_column), F.col(text_column))
-    mixed = copies.withColumn("place", place)
-    return mixed.repartition("place").sortWithinPartitions("place").drop("place")
+    mixed = copies.withColumn("_place", place)
+    return mixed.repartition("_place").sortWithinPartitions("_place").drop("_place")
