@@ -1,10 +1,16 @@
 """Find benchmark items in documents, also with words changed, added or left out.
 
-If an item may have up to k words changed, added or dropped and is cut into
-k + 1 pieces, one piece at least stands unchanged wherever the item does. So
-every run of words of a document is looked up among the pieces, and each hit is
-confirmed by the exact edit distance between the item and the words around it.
-No item within the distance is missed.
+A random walk over a text reads a word at each step and then stays or moves on,
+as a coin drawn for the step and the word says. Two texts that differ by a few
+words fall back into step after each difference, so their walks read mostly the
+same words at the same steps: an edit distance has become a Hamming distance
+(Chakraborty, Goldenberg and Koucky, 2016). Walks start at every word of items
+and documents, each is known by the words of a few sampled steps, and several
+walks are repeated. Where an item and a document agree, the exact edit distance
+between the item and the words around decides.
+
+An item too short for a walk is cut into one piece more than it may have edits,
+so that one piece at least stands unchanged wherever the item does.
 """
 
 from __future__ import annotations
@@ -18,11 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.llm.words import chunks, find_words, lower_case, run_hashes, word_hashes
+from roadtally.llm.words import chunks, find_words, lower_case, mix, run_hashes, seeds, word_hashes
 from roadtally.session import ship_package
 
 SIMILARITY = 0.8
-BLOCK_CHARS = 16 << 20           # characters of benchmark items looked for at once
+BLOCK_CHARS = 4 << 20            # characters of benchmark items looked for at once
+BLOCK_WORDS = 1 << 14            # words walked at once, few enough for the processor's cache
+WALKS = 8                        # repetitions, for a recall of 0.99 at the least similarity
+SAMPLED = 4                      # steps of each walk that make its key
+STRIDE = 5                       # steps from one sampled step to the next, one more or less
+SHORTEST = 15                    # items of fewer words are looked for by their pieces
 
 
 def edits_in(pattern: list[int], text: list[int]) -> int:
@@ -48,6 +59,37 @@ def edits_in(pattern: list[int], text: list[int]) -> int:
     return best
 
 
+def walk_keys(hashes: np.ndarray, walk: int) -> np.ndarray:
+    """For the walk from each word: a hash of the words at its sampled steps.
+
+    All walks are followed at once from their last step back: what a walk reads
+    after a step is what the walk from the word reached there reads.
+    """
+    sampled, coins = _walk(hashes, walk)
+    keys = np.full(len(hashes) + 1, walk, np.uint64)
+    for step in range(sampled[-1], -1, -1):
+        if step < sampled[-1]:
+            keys[:-1] = np.where((coins & np.uint64(1 << step)) != 0, keys[1:], keys[:-1])
+        if step in sampled:
+            keys[:-1] = mix(keys[:-1] + hashes)
+    return keys[:-1]
+
+
+def walk_ends(hashes: np.ndarray, walk: int) -> np.ndarray:
+    """The place of the last word that the walk from each word reads."""
+    sampled, coins = _walk(hashes, walk)
+    places = np.arange(len(hashes) + 1)
+    for step in range(sampled[-1] - 1, -1, -1):
+        places[:-1] = np.where((coins & np.uint64(1 << step)) != 0, places[1:], places[:-1])
+    return places[:-1]
+
+
+def _walk(hashes: np.ndarray, walk: int) -> tuple[list[int], np.ndarray]:
+    """The sampled steps of a walk, and each word's coins: bit by bit, whether a step moves on from it."""
+    seed = seeds(SAMPLED + 1, walk + 2)
+    return [int(at) for at in np.cumsum(STRIDE - 1 + seed[1:] % np.uint64(3)) - STRIDE + 1], mix(hashes + seed[0])
+
+
 class Leak(NamedTuple):
     text: int        # place of the text in its batch
     item: int        # place of the item in the index
@@ -55,16 +97,48 @@ class Leak(NamedTuple):
     words: int       # of the item
 
 
+def _matches(own: np.ndarray, at: np.ndarray, keys: np.ndarray, items: np.ndarray,
+             places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair of an own key and an equal one of the sorted ``keys``: where the first stands, item and place of the other."""
+    low = np.searchsorted(keys, own)
+    found = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == own)
+    count = np.searchsorted(keys, own[found], "right") - low[found]
+    entry = np.repeat(low[found] - np.cumsum(count) + count, count) + np.arange(count.sum())
+    return np.repeat(at[found], count), items[entry], places[entry]
+
+
 class ItemIndex:
-    """Benchmark items by the hashes of their pieces."""
+    """Benchmark items by the keys of their walks, and those of fewer than ``shortest`` words by their pieces."""
 
-    def __init__(self, items: pa.Array, similarity: float):
+    def __init__(self, items: pa.Array, similarity: float, shortest: int = SHORTEST):
         words = lower_case(find_words(items))
         hashes = word_hashes(words)
         self.items = [hashes[a:b] for a, b in zip(words.first, words.first[1:])]
         self.similarity = similarity
+        item_of = words.texts()
+        sizes = np.diff(words.first)
+        keys, starts = [], []
+        for walk in range(WALKS if (sizes >= shortest).any() else 0):
+            inside = np.flatnonzero((np.searchsorted(words.first, walk_ends(hashes, walk), "right") - 1 == item_of)
+                                    & (sizes[item_of] >= shortest))
+            keys.append(walk_keys(hashes, walk)[inside])
+            starts.append(inside)
         found = defaultdict(list)
+        if keys:
+            keys, starts = np.concatenate(keys), np.concatenate(starts)
+            order = np.argsort(keys, kind="stable")
+            starts = starts[order]
+            self.walks = keys[order], item_of[starts], starts - words.first[item_of[starts]]
+            # Most keys of documents are in no item: a table of their first bits tells so at once.
+            self.shift = np.uint64(64 - max(16, int(len(keys) * 16).bit_length()))
+            self.table = np.zeros(1 << 64 - int(self.shift), bool)
+            self.table[keys >> self.shift] = True
+        else:
+            self.walks = None
+        walked = set() if self.walks is None else set(self.walks[1].tolist())
         for number, item in enumerate(self.items):
+            if number in walked:
+                continue
             pieces = min(self.most_edits(len(item)) + 1, len(item))
             cuts = [len(item) * piece // pieces for piece in range(pieces + 1)] if pieces else []
             for low, high in zip(cuts, cuts[1:]):
@@ -75,23 +149,28 @@ class ItemIndex:
         """How many words of an item of so many may differ."""
         return int(words * (1 - self.similarity) + 1e-9)
 
+    def _candidates(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Places in the words that agree with an item: the place, the item and the place in it."""
+        reach = SAMPLED * (STRIDE + 1)
+        for low in range(0, len(hashes) if self.walks else 0, BLOCK_WORDS):
+            block = hashes[low:low + BLOCK_WORDS + reach]
+            for walk in range(WALKS):
+                own = walk_keys(block, walk)[:BLOCK_WORDS]
+                at = np.flatnonzero(self.table[own >> self.shift])
+                yield _matches(own[at], at + low, *self.walks)
+        for size, pieces in self.pieces.items():
+            own = run_hashes(hashes, size).view(np.int64)
+            yield _matches(own, np.arange(len(own)), *pieces)
+
     def leaks(self, texts: pa.Array) -> list[Leak]:
         """The items that each text holds, with the fewest edits seen."""
         words = lower_case(find_words(texts))
-        if not len(words.start) or not self.pieces:
+        if not len(words.start) or not (self.walks or self.pieces):
             return []
         hashes = word_hashes(words)
         text_of = words.texts()
-        hits = []
-        for size, (keys, numbers, places) in self.pieces.items():
-            own = run_hashes(hashes, size).view(np.int64)
-            low = np.searchsorted(keys, own)
-            found = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == own)
-            count = np.searchsorted(keys, own[found], "right") - low[found]
-            entry = np.repeat(low[found] - np.cumsum(count) + count, count) + np.arange(count.sum())
-            start = np.repeat(found, count)
-            hits.append(np.stack([text_of[start], numbers[entry], start - places[entry]]))
-        hits = np.concatenate(hits, 1)
+        hits = np.concatenate([np.stack([text_of[start], item, start - place])
+                               for start, item, place in self._candidates(hashes)], 1)
         best: dict[tuple[int, int], Leak] = {}
         for text, number, begin in np.unique(hits, axis=1).T.tolist():
             known = best.get((text, number))
@@ -104,7 +183,11 @@ class ItemIndex:
             if begin >= low and np.array_equal(hashes[begin:min(begin + size, high)], item):
                 edits = 0
             else:
-                edits = edits_in(item.tolist(), hashes[max(low, begin - most):min(high, begin + size + most)].tolist())
+                wanted, around = item.tolist(), hashes[max(low, begin - most):min(high, begin + size + most)].tolist()
+                # Each word that is missing altogether is an edit.
+                if size - sum(map(set(around).__contains__, wanted)) > most:
+                    continue
+                edits = edits_in(wanted, around)
             if edits <= most and (not known or edits < known.edits):
                 best[text, number] = Leak(text, number, edits, size)
         return list(best.values())
