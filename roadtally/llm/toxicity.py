@@ -26,9 +26,11 @@ DISCOUNT = 0.75
 SHARED_COUNT = 10           # sightings that the backoff counts for, however rare a word is
 SHARED_ERROR = 0.1          # relative error of the shared counts
 LABELLED_TEXTS = 20_000     # at most so many labelled texts are learned from
-CALIBRATION_SHARE = 5       # every fifth of them fits the score's scale instead
-MARKED = 2.2                # differences below this (ninefold) may come from topic or language: the shared counts rule
-LEAST_PAIRS = 10            # word pairs seen less often are left to the backoff
+CALIBRATION_SHARE = 5       # every fifth of them chooses among the settings below and fits the score's scale instead
+# Smaller differences may come from topic or language and count as none; 0 keeps them all.
+LEAST_ODDS = (0.0, 0.7, 1.4, 2.2, 3.0)
+# Word pairs seen less often are left to the backoff; the first value also bounds the model's size.
+LEAST_PAIRS = (10, 30, 100)
 
 
 class Model(NamedTuple):
@@ -38,9 +40,16 @@ class Model(NamedTuple):
     word_odds: np.ndarray
     pairs: np.ndarray       # sorted hashes of pairs
     pair_odds: np.ndarray
+    pair_counts: np.ndarray
     slope: float = 1.0
     offset: float = 0.0
 
+    def without(self, odds: float, pairs: int) -> Model:
+        """The model that ignores smaller differences than ``odds`` and pairs seen less often than ``pairs`` times."""
+        seen = self.pair_counts >= pairs
+        word_odds, pair_odds = (np.where(np.abs(x) < odds, 0.0, x) for x in (self.word_odds, self.pair_odds[seen]))
+        return self._replace(word_odds=word_odds, pairs=self.pairs[seen], pair_odds=pair_odds, pair_counts=self.pair_counts[seen])
+
 
 def pair_hashes(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return before * np.uint64(0x9E3779B97F4A7C15) + (word ^ (word >> np.uint64(29)))
@@ -121,8 +130,9 @@ def learn(docs: DataFrame, labels: DataFrame, labelled_texts: int = LABELLED_TEX
     At most ``labelled_texts`` labels are used, chosen by a hash of the id, so
     the model's size is bounded and it can be sent to every task; the shared
     counts come from all of ``docs``. Null labels and texts are left out, and
-    an id with both labels counts as toxic. With one class only, all texts get
-    the same score.
+    an id with both labels counts as toxic. Which differences and pairs count is
+    chosen on those of the labelled texts that the counts don't come from. With
+    one class only, all texts get the same score.
     """
     checkpoint_root(docs.sparkSession)
     ship_package(docs.sparkSession)
@@ -134,14 +144,23 @@ def learn(docs: DataFrame, labels: DataFrame, labelled_texts: int = LABELLED_TEX
         "scale", F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(CALIBRATION_SHARE)) == 0)
     model = _fit(_pair_counts(rows.where("not scale").select("text", "toxic")).checkpoint(), texts)
 
+    settings = [(odds, pairs) for odds in LEAST_ODDS for pairs in LEAST_PAIRS]
+    names = [f"odds{at}" for at in range(len(settings))]
+
     def measure(batches):
+        models = [model.without(*setting) for setting in settings]
         for part in chunks(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(odds_per_word(part.column("text"), model)), part.column("toxic")],
-                                             ["odds", "toxic"])
+            yield pa.RecordBatch.from_arrays(
+                [*[pa.array(odds_per_word(part.column("text"), m)) for m in models], part.column("toxic")], [*names, "toxic"])
 
-    sample = rows.where("scale").select("text", "toxic").mapInArrow(measure, "odds double, toxic int").toArrow()
-    slope, offset = _logistic(sample["odds"].to_numpy(), sample["toxic"].to_numpy())
-    return model._replace(slope=slope, offset=offset)
+    shape = ", ".join(f"{name} double" for name in names) + ", toxic int"
+    sample = rows.where("scale").select("text", "toxic").mapInArrow(measure, shape).toArrow()
+    toxic = sample["toxic"].to_numpy()
+    scales = [_logistic(sample[name].to_numpy(), toxic) for name in names]
+    losses = [_loss(sample[name].to_numpy(), toxic, *scale) for name, scale in zip(names, scales)]
+    best = int(np.argmin(losses))
+    slope, offset = scales[best]
+    return model.without(*settings[best])._replace(slope=slope, offset=offset)
 
 
 def _smoothed_odds(toxic: np.ndarray, ordinary: np.ndarray, expected: np.ndarray | float,
@@ -169,7 +188,7 @@ def _fit(counts: DataFrame, texts: DataFrame) -> Model:
     all_pairs = counts.agg(*follows).first()
     if not (all_pairs["toxic"] and all_pairs["ordinary"]):
         nothing = np.zeros(0)
-        return Model(nothing.astype(np.uint64), nothing, nothing.astype(np.uint64), nothing)
+        return Model(nothing.astype(np.uint64), nothing, nothing.astype(np.uint64), nothing, nothing)
     share = all_pairs["toxic"] / (all_pairs["toxic"] + all_pairs["ordinary"])
     words = counts.groupBy("word").agg(*follows, F.count("*").alias("shared")).where("shared > 1").toArrow()
     hashes = words["word"].to_numpy().view(np.uint64)
@@ -179,18 +198,20 @@ def _fit(counts: DataFrame, texts: DataFrame) -> Model:
     word_ratio = _smoothed_odds(*(words[c].to_numpy()[order] for c in classes), share, weight) * (1 - share) / share
 
     totals = counts.groupBy("before").agg(*[F.sum(c).alias(f"before_{c}") for c in classes])
-    pairs = counts.where(F.col("toxic") + F.col("ordinary") >= LEAST_PAIRS).join(totals, "before").toArrow()
+    pairs = counts.where(F.col("toxic") + F.col("ordinary") >= LEAST_PAIRS[0]).join(totals, "before").toArrow()
     before, word = (pairs[c].to_numpy().view(np.uint64) for c in ("before", "word"))
     context = _smoothed_odds(*(pairs[f"before_{c}"].to_numpy() for c in classes), share)
     backoff = context * _lookup(hashes, word_ratio, word, 1.0)
     pair_ratio = _smoothed_odds(*(pairs[c].to_numpy() for c in classes), backoff / (1 + backoff)) / context
     keys = pair_hashes(before, word)
     by_key = np.argsort(keys)
-    return Model(hashes, _marked(np.log(word_ratio)), keys[by_key], _marked(np.log(pair_ratio)[by_key]))
+    counts_of_pairs = pairs["toxic"].to_numpy() + pairs["ordinary"].to_numpy()
+    return Model(hashes, np.log(word_ratio), keys[by_key], np.log(pair_ratio)[by_key], counts_of_pairs[by_key])
 
 
-def _marked(odds: np.ndarray) -> np.ndarray:
-    return np.where(np.abs(odds) < MARKED, 0.0, odds)
+def _loss(odds: np.ndarray, toxic: np.ndarray, slope: float, offset: float) -> float:
+    """The mean surprise at the labels, given the scores."""
+    return float(np.logaddexp(0, (1 - 2 * toxic) * (slope * odds + offset)).mean()) if len(odds) else 0.0
 
 
 def _logistic(odds: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
