@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.config import AuditConfig
+from roadtally.operators import anomaly_files as files
 from roadtally.operators import audit as A
 from roadtally.session import checkpoint_root
 from roadtally.sources.tables import read_table
@@ -90,6 +91,11 @@ def anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
     return A.anomaly_summary(A.flagged_rows(*_inputs(spark, folder)))
 
 
+def anomaly_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The workbooks and receipt documents behind each anomaly, to be checked and corrected."""
+    return files.anomaly_files(*_inputs(spark, folder))
+
+
 def quarter_bounds(quarter: str) -> tuple[str, str]:
     """First and last ISO day of a 'YYYYQn' quarter."""
     year, q = int(quarter[:4]), int(quarter[-1])

@@ -177,6 +177,27 @@ SELECT n.flag, CAST(count(l.vehicle_id) AS BIGINT) AS audit_rows,
 FROM names n LEFT JOIN long_flags l ON l.flag = n.flag AND l.v
 GROUP BY n.flag""")
 
+# Files of the legs with a flag of their own, and of all legs and purchases on the days that a flagged pair joins.
+ANOMALY_FILES_SQL = (_AUDIT_WITH + """,
+pairs AS (
+  SELECT *, unnest(['anomaly_unreasonable_mpg', 'anomaly_missing_fuel', 'anomaly_logical_mismatch']) AS anomaly,
+         unnest([anomaly_unreasonable_mpg, anomaly_missing_fuel, anomaly_logical_mismatch]) AS shown
+  FROM audit
+)
+SELECT vehicle_id, 'anomaly_unknown_jurisdiction' AS anomaly, Jurisdiction, raw_Date AS date, source_key
+FROM leg_gaps WHERE anomaly_unknown_jurisdiction
+UNION SELECT vehicle_id, 'anomaly_gap_miles', Jurisdiction, raw_Date, source_key FROM leg_gaps WHERE anomaly_gap_miles
+UNION SELECT l.vehicle_id, p.anomaly, l.Jurisdiction, l.raw_Date, l.source_key
+FROM leg_gaps l JOIN (SELECT DISTINCT vehicle_id, Jurisdiction, log_date, anomaly FROM pairs
+                      WHERE shown AND has_odo_gap IS NOT NULL) p
+  ON l.vehicle_id = p.vehicle_id AND l.Jurisdiction IS NOT DISTINCT FROM p.Jurisdiction
+ AND l.raw_Date IS NOT DISTINCT FROM p.log_date
+UNION SELECT f.vehicle_id, p.anomaly, f.Jurisdiction, f.PurchaseDate, f.source_key
+FROM purchases f JOIN (SELECT DISTINCT vehicle_id, Jurisdiction, fuel_date, anomaly FROM pairs
+                       WHERE shown AND total_liters IS NOT NULL) p
+  ON f.vehicle_id = p.vehicle_id AND f.Jurisdiction IS NOT DISTINCT FROM p.Jurisdiction
+ AND f.PurchaseDate IS NOT DISTINCT FROM p.fuel_date""")
+
 # The audit over the first quarter of 2024: only trips with an ISO date in the
 # quarter and purchases dated in it take part.
 QUARTERLY_AUDIT_SQL = ("""WITH

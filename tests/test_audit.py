@@ -17,6 +17,7 @@ CASES = [
     (Q.audit_fleet, S.AUDIT_FLEET_SQL),
     (Q.audit_fleet_same_day, S.AUDIT_FLEET_SAME_DAY_SQL),
     (Q.audit_fleet_trip_gaps, S.AUDIT_FLEET_TRIP_GAPS_SQL),
+    (Q.anomaly_files, S.ANOMALY_FILES_SQL),
     (Q.flagged_audit_rows, S.FLAGGED_AUDIT_ROWS_SQL),
     (Q.clean_audit_rows, S.CLEAN_AUDIT_ROWS_SQL),
     (Q.vehicle_verdicts, S.VEHICLE_VERDICTS_SQL),
@@ -29,7 +30,7 @@ def test_audit_queries_match_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("query,sql", CASES[:8], ids=[c[0].__name__ for c in CASES[:8]])
+@pytest.mark.parametrize("query,sql", CASES[:9], ids=[c[0].__name__ for c in CASES[:9]])
 def test_audit_queries_match_sql_on_odd_rows(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), odd, sql)
 
