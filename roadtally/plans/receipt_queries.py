@@ -24,7 +24,7 @@ def _images(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fields(spark: SparkSession, folder: str) -> DataFrame:
-    return R.receipt_fields(_images(spark, folder))
+    return R.receipt_fields(read_table(spark, folder, "receipt_blocks"))
 
 
 def number_receipts(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from roadtally import schemas
 from roadtally.config import RECEIPT_FIELDS
 from roadtally.functions.text import parse_purchase_date, station_city, station_province
+from roadtally.operators.receipts import answers_by_alias
 from roadtally.plans import receipt_queries as Q
 
 MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
@@ -181,3 +183,24 @@ def test_merge_purchase_uploads_replaces_per_document(spark, folder):
         assert len(rows) == len(set(rows))  # exact duplicates count once
         want = new[key] if key in new else old[key]
         assert set(rows) == want, key
+
+
+def test_the_questions_of_a_response_are_picked_out_once():
+    assert str(answers_by_alias(F.col("blocks"))).count("BlockType") == 1
+
+
+@pytest.mark.parametrize("query, column, expected", [
+    ("station_places", "Jurisdiction", "AB"),
+])
+def test_answers_at_the_end_of_a_long_response(spark, tmp_path, query, column, expected):
+    # A made-up response: many lines of text, then every question with its answer.
+    texts = {"LOCATION": "1 Main St, Calgary, Alberta", "TOTAL_PRICE": "$99.50", "VOLUME": "50 L", "DATE": "2024-05-06", "FUEL_TYPE": "diesel"}
+    blocks = [{"Id": f"line{i}", "BlockType": "LINE", "Text": "x"} for i in range(500)]
+    for alias, text in texts.items():
+        blocks += [{"Id": f"q{alias}", "BlockType": "QUERY", "Query": {"Alias": alias}, "Relationships": [{"Type": "ANSWER", "Ids": [f"a{alias}"]}]},
+                   {"Id": f"a{alias}", "BlockType": "QUERY_RESULT", "Text": text}]
+    old, new = dt.datetime(2024, 5, 7), dt.datetime(2024, 5, 8)
+    rows = [{"source_key": "r/T1/a.docx", "member": "m", "arrived_at": old, "blocks": None},
+            {"source_key": "r/T1/a.docx", "member": "m", "arrived_at": new, "blocks": blocks}]
+    spark.createDataFrame(rows, schemas.RECEIPT_BLOCKS).write.parquet(f"{tmp_path}/receipt_blocks.parquet")
+    assert [r[column] for r in getattr(Q, query)(spark, str(tmp_path)).collect()] == [expected]
