@@ -194,6 +194,7 @@ def test_the_questions_of_a_response_are_picked_out_once():
     ("receipt_amounts", "TotalAmount", 99.5),
     ("fuel_type_labels", "FuelType", "DIESEL"),
     ("purchase_dates", "PurchaseDate", "2024-05-06"),
+    ("receipt_fields", "raw_volume", "50 L"),
 ])
 def test_answers_at_the_end_of_a_long_response(spark, tmp_path, query, column, expected):
     # A made-up response: many lines of text, then every question with its answer.
