@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from roadtally.plans.uploads import RECORD_SCHEMA, ingest_new_workbooks
+from roadtally.sources.files import LISTING_TASKS, load_files
 from tests.test_workbooks import sheet
 
 
@@ -39,3 +40,17 @@ def test_a_corrected_workbook_replaces_its_trips(spark, tmp_path):
     assert {r.source_key: r["count"] for r in known.groupBy("source_key").count().collect()} == {
         "TRK-1/a [1].xlsx": 2, "TRK-1/b.xlsx": 2, "TRK-1/c.xlsx": 1}
     assert known.where("outcome = 'unreadable'").where(F.length("reason") > 0).count() == 2
+
+
+def test_many_files_are_looked_up_in_few_tasks(spark, tmp_path):
+    paths = [tmp_path / f"{i}.xlsx" for i in range(40)]
+    for path in paths:
+        path.write_bytes(b"x")
+    usual = spark.conf.get(LISTING_TASKS)
+    spark.sparkContext.setJobGroup("look-up", "")
+    assert load_files(spark, [str(p) for p in paths]).count() == 40
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("look-up") for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert max(s.numTasks for s in stages if s) <= spark.sparkContext.defaultParallelism
+    assert spark.conf.get(LISTING_TASKS) == usual
