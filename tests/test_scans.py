@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,14 @@ def test_splits_whose_provinces_differ_in_case(spark, trips, tmp_path):
     assert sorted(got, key=str) == sorted([{"AB": 60.0, "ON": 40.0}, {"ab": 100.0}, {"SK": 1.0}, {"Qc": 5.0}, None], key=str)
 
 
+def test_one_file_with_provinces_that_differ_in_case(spark, trips, tmp_path):
+    plain = trips.drop("jurisdiction_breakdown").limit(2).toArrow()
+    split = pa.array([{"ab": 1.0, "AB": 2.0}, None], pa.struct([("ab", pa.float64()), ("AB", pa.float64())]))
+    pq.write_table(plain.append_column("jurisdiction_breakdown", split), str(tmp_path / "one.parquet"))
+    got = [r.jurisdiction_breakdown for r in scan_trips(spark, str(tmp_path)).collect()]
+    assert sorted(got, key=str) == sorted([{"ab": 1.0, "AB": 2.0}, None], key=str)
+
+
 def test_empty_folder_and_fuel(spark, sf0001, tmp_path):
     empty = tmp_path / "none"
     empty.mkdir()
