@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from roadtally.plans import uploads
 from roadtally.plans.uploads import RECORD_SCHEMA, ingest_new_workbooks
-from roadtally.sources.files import LISTING_TASKS, load_files
+from roadtally.sources.files import LISTING_TASKS, list_files, load_files
 from tests.test_workbooks import sheet
 
 
@@ -54,3 +55,31 @@ def test_many_files_are_looked_up_in_few_tasks(spark, tmp_path):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert max(s.numTasks for s in stages if s) <= spark.sparkContext.defaultParallelism
     assert spark.conf.get(LISTING_TASKS) == usual
+
+
+def test_a_model_sees_all_workbooks_of_a_run_at_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(uploads, "FILES_AT_ONCE", 2)
+    folder, asked = tmp_path / "uploads", []
+    folder.mkdir()
+    for i in range(5):
+        (folder / f"{i}.xlsx").write_bytes(sheet(["Date", "Distance_km"], ["2024-01-02", str(i)]))
+
+    def model(requests):
+        asked.append(requests)
+        return requests.selectExpr("*", "cast(null as string) as reply")
+
+    rows = ingest_new_workbooks(spark, str(folder), f"{tmp_path}/trips", f"{tmp_path}/records", repair_model=model).collect()
+    assert {(r.source_key, r.Distance_km) for r in rows} == {(f"{i}.xlsx", float(i)) for i in range(5)}
+    assert len(asked) == 1
+
+
+def test_a_folder_is_listed_in_few_tasks(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"TRK-{i}").mkdir()
+        (tmp_path / f"TRK-{i}" / "a.xlsx").write_bytes(b"x")
+    spark.sparkContext.setJobGroup("listing", "")
+    assert list_files(spark, str(tmp_path), "*.xlsx").count() == 40
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(s.numTasks for s in stages if s) <= spark.sparkContext.defaultParallelism
