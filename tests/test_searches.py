@@ -65,6 +65,12 @@ def test_trucks_equal_a_plain_search(spark, sf0001):
     assert set(got) == want and len(got) == len(want) > 0
 
 
+def test_trips_are_read_few_times_to_find_trucks(spark, sf0001):
+    found = find_trucks(read_table(spark, sf0001, "trips"), F.col("vehicle_id") == "UNASSIGNED")
+    # Once for the workbooks, and for the vehicles once with the workbooks to leave out.
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 3
+
+
 def test_a_load_is_all_or_nothing(spark):
     def table():
         return sorted(r.a for r in read_table_jdbc(spark, EMBEDDED_DB, "loads", EMBEDDED_DRIVER).collect())
