@@ -135,3 +135,15 @@ def test_quarantine_and_quarter_folders(spark, sf0001):
     assert {r.quarter for r in written.select("quarter").distinct().collect()} == {"2024Q1", "2024Q2"}
     q1 = quarterly_audit_rows(trips, fuel, "2024Q1").filter("vehicle_has_any_anomaly").count()
     assert written.filter("quarter = '2024Q1'").count() == q1
+
+
+def test_the_audit_opens_no_upload_outputs_again(spark, sf0001, monkeypatch):
+    opened, audit_fleet = [], I.A.audit_fleet
+
+    def audit(trips, purchases):
+        opened.append(trips.inputFiles() + purchases.inputFiles())
+        return audit_fleet(trips, purchases)
+
+    monkeypatch.setattr(I.A, "audit_fleet", audit)
+    assert I.audit_uploads(spark, sf0001).count() > 0
+    assert opened == [[]]
