@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadtally import schemas
@@ -49,25 +50,21 @@ def ingest_trips_stream(log_rows: DataFrame, dest: str, checkpoint: str, route_m
     return _start(log_rows, handle, checkpoint, available_now, interval)
 
 
-def _stored_images(batch: DataFrame, state: str) -> DataFrame | None:
-    """The stored images of the documents that ``batch`` holds, materialised
-    (the state folder is rewritten later in the batch), or None before the
-    first batch."""
-    spark = batch.sparkSession
-    if not path_exists(spark, state):
-        return None
-    stored = sinks.read_by_source(spark, state, schemas.RECEIPT_BLOCKS)
-    touched = batch.select("source_key").distinct()
-    return stored.join(touched, "source_key", "left_semi").checkpoint(eager=True)
+IMAGE_SCHEMA = T.StructType([*schemas.RECEIPT_BLOCKS.fields, T.StructField("batch_id", T.LongType())])
 
 
-def _merge_images(batch: DataFrame, old: DataFrame | None) -> DataFrame:
-    """Each image of the documents in ``batch`` at its newest arrival, over
-    their stored images and the batch, materialised before any rewrite."""
-    new = R.latest_images(batch)
-    if old is not None:
-        new = R.latest_images(old.unionByName(new))
-    return new.checkpoint(eager=True)
+def _store_images(batch: DataFrame, state: str, batch_id: int) -> DataFrame:
+    """Store the batch's images and return all stored responses of its documents, materialised.
+
+    Each batch adds a folder, which a replay overwrites, so that the state has
+    few files however many documents it holds and is never rewritten.
+    """
+    new = R.latest_images(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id").parquet(state))
+    stored = batch.sparkSession.read.schema(IMAGE_SCHEMA).parquet(state)
+    touched = stored.where(F.col("batch_id") == batch_id).select(F.col("source_key").alias("_touched")).distinct()
+    return stored.join(touched, F.col("source_key").eqNullSafe(F.col("_touched")), "left_semi").checkpoint(eager=True)
 
 
 def ingest_fuel_stream(receipt_blocks: DataFrame, dest: str, state: str, checkpoint: str,
@@ -78,21 +75,18 @@ def ingest_fuel_stream(receipt_blocks: DataFrame, dest: str, state: str, checkpo
     ``receipt_blocks`` is a streaming DataFrame of responses (the
     ``receipt_blocks`` schema). ``dest`` holds each document's purchases as of
     its latest arrival, which replaces all earlier ones, also those of images
-    that the document no longer has. ``state`` keeps every image at its newest
-    arrival, one folder per document. With ``totals``, the daily litres per vehicle, date and
-    jurisdiction are kept up to date over all these images by applying each
-    batch's change (see ``update_daily_totals``). Replaying a batch gives the same state,
+    that the document no longer has. ``state`` keeps the images of every batch.
+    With ``totals``, the daily litres per vehicle, date and jurisdiction are kept
+    up to date over all images at their newest arrival by applying each batch's
+    change (see ``update_daily_totals``). Replaying a batch gives the same state,
     purchases and totals.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        old = _stored_images(batch, state)
-        merged = _merge_images(batch, old)
+        images = _store_images(batch, state, batch_id)
         if totals:
-            old_purchases = R.build_fuel(old) if old is not None else None
-            update_daily_totals(old_purchases, R.build_fuel(merged), totals, batch_id)
-        sinks.write_by_source(merged, state)
-        sinks.write_by_source(R.build_fuel(latest_uploads(merged, distinct=False)), dest)
+            earlier = images.where(F.col("batch_id") != batch_id)
+            update_daily_totals(R.build_fuel(earlier), R.build_fuel(images), totals, batch_id)
+        sinks.write_by_source(R.build_fuel(latest_uploads(images, distinct=False)), dest)
 
     return _start(receipt_blocks, handle, checkpoint, available_now, interval)
 
