@@ -9,6 +9,7 @@ import urllib.parse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from roadtally import schemas
 from roadtally.plans import audit_queries as AQ
@@ -109,9 +110,23 @@ def test_daily_totals_updates_are_exact_and_replay_safe(spark):
     assert got == {("T1", "2024-01-01", "AB"): 100.0999984741211, ("T1", "2024-01-02", "AB"): 50.0}
 
 
-def test_quarantine_and_quarter_folders(spark, sf0001):
-    from pyspark.sql import functions as F
+def test_fuel_stream_keeps_images_in_few_files_and_replaces_documents(spark, tmp_path):
+    from roadtally.streaming.ingest import ingest_fuel_stream
+
+    landing, dest, state, ckpt = (str(tmp_path / name) for name in ("landing", "purchases", "images", "checkpoint"))
+    # Sixty documents of two images each; later three of them come again with one image.
+    for day, count, n in ((1, 120, 60), (2, 3, 3)):
+        arrivals = spark.range(count).selectExpr(
+            f"concat('fuel-receipts/TRK-1/', id % {n}, '.docx') source_key", f"concat('word/media/', id div {n}) member",
+            f"timestamp '2024-01-0{day}' arrived_at")
+        arrivals.withColumn("blocks", F.lit(None).cast(schemas.RECEIPT_BLOCKS["blocks"].dataType)).write.parquet(f"{landing}/{day}")
+        stream = spark.readStream.schema(schemas.RECEIPT_BLOCKS).parquet(f"{landing}/*")
+        ingest_fuel_stream(stream, dest, state, ckpt, available_now=True).awaitTermination()
+    assert sinks.read_by_source(spark, dest, schemas.INGESTED_PURCHASES).count() == 57 * 2 + 3
+    assert len(list((tmp_path / "images").rglob("*.parquet"))) < 60
 
+
+def test_quarantine_and_quarter_folders(spark, sf0001):
     from roadtally.operators.purchases import purchase_issues, quarantine
     from roadtally.plans.audit_queries import publish_quarter, quarterly_audit_rows
     from roadtally.plans.log_queries import log_row_issues, quarantine_log_rows
